@@ -377,4 +377,74 @@ def jdbc_io(spark: SparkSession, tables_dir: str, url: str | None = None) -> Dat
     return jdbc.sync_and_read(spark, T.gpu_metrics(spark, tables_dir), url=url)
 
 
+
+
+# -- streams, run until every present input is taken in ---------------------------
+
+def _stream_root(spark: SparkSession, purpose: str) -> str:
+    return new_work_dir(spark, purpose)
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Export files ingested as a stream; the rows the stream stored."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_ingest(spark, tables_dir, root or _stream_root(spark, "stream-ingest"))
+
+
+def stream_csv_publish(spark: SparkSession, tables_dir: str, publish_time=None,
+                       root: str | None = None) -> DataFrame:
+    """Export files published as a stream; every body written."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_csv_publish(spark, tables_dir, root or _stream_root(spark, "stream-publish"),
+                                publish_time if publish_time is not None else _now())
+
+
+def stream_message_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish bodies ingested as a stream; the rows the stream stored."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_message_ingest(spark, tables_dir, root or _stream_root(spark, "stream-messages"))
+
+
+def stream_dedup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """First arrival of every new key across the publish stream, with its arrival_id."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_dedup(spark, tables_dir, root or _stream_root(spark, "stream-dedup"))
+
+
+def stream_reject_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish arrivals that cannot be stored, quarantined as a stream."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_reject_quarantine(spark, tables_dir, root or _stream_root(spark, "stream-rejects"))
+
+
+def stream_stall_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Producer alert states per minute, kept from the arrival stream."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_stall_alerts(spark, tables_dir, root or _stream_root(spark, "stream-alerts"))
+
+
+def stream_delivery_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Deliveries ingested as a stream; the rows the stream stored."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_delivery_ingest(spark, tables_dir, root or _stream_root(spark, "stream-deliveries"))
+
+
+def stream_metrics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Consumed, rejected and written totals of the delivery stream."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_metrics(spark, tables_dir, root or _stream_root(spark, "stream-metrics"))
+
+
+def stream_gpu_inventory(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The device list kept current from the stream of stored rows."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_gpu_inventory(spark, tables_dir, root or _stream_root(spark, "stream-inventory"))
+
+
+def stream_lookup_answers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Lookup requests answered as a stream."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_lookup_answers(spark, tables_dir, root or _stream_root(spark, "stream-lookups"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -24,7 +24,10 @@ from fleetscope.operators.dedup import first_wins
 from fleetscope.schema import KEY, STORED_COLUMNS, STORED_SCHEMA
 from fleetscope.session import configure
 
+from pyspark.sql import types as _T
+
 PARTITION_COLUMN = "ts_date"
+_EXTRA_TYPES = {"string": _T.StringType(), "bigint": _T.LongType(), "int": _T.IntegerType()}
 BATCH_COLUMN = "batch_id"
 
 
@@ -50,10 +53,13 @@ def day_filter(start, end) -> F.Column:
 class ReadingStore:
     """An appendable readings table at ``root``, plus optional read-only base snapshots."""
 
-    def __init__(self, spark: SparkSession, root: str, base_paths: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, base_paths: Sequence[str] = (),
+                 extra: Sequence[tuple[str, str]] = ()):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.base_paths = list(base_paths)
+        # Columns kept next to the stored ones, such as the arrival position.
+        self.extra = list(extra)
 
     # -- creation -----------------------------------------------------------
     def create(self) -> "ReadingStore":
@@ -67,6 +73,7 @@ class ReadingStore:
         from pyspark.sql import types as T
         return T.StructType(
             list(STORED_SCHEMA.fields)
+            + [T.StructField(n, _EXTRA_TYPES[t]) for n, t in self.extra]
             + [T.StructField(BATCH_COLUMN, T.StringType()),
                T.StructField(PARTITION_COLUMN, T.DateType())]
         )
@@ -97,8 +104,9 @@ class ReadingStore:
         return out
 
     def batch_rows(self, batch_id: str) -> DataFrame:
-        """The rows one batch appended."""
-        return stored_columns(self.appended().filter(F.col(BATCH_COLUMN) == batch_id))
+        """The rows one batch appended, with the extra columns."""
+        rows = self.appended().filter(F.col(BATCH_COLUMN) == batch_id)
+        return rows.select(*STORED_COLUMNS, *[n for n, _ in self.extra])
 
     # -- writing ------------------------------------------------------------
     def new_rows(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -120,7 +128,9 @@ class ReadingStore:
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Append rows (ten stored columns) under ``batch_id``, laid out for lookups."""
-        out = stored_columns(rows).withColumn(BATCH_COLUMN, F.lit(batch_id)) \
+        extra = [F.col(n).cast(t).alias(n) for n, t in self.extra]
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in STORED_SCHEMA.fields], *extra) \
+            .withColumn(BATCH_COLUMN, F.lit(batch_id)) \
             .withColumn(PARTITION_COLUMN, F.to_date("ts"))
         out = out.repartitionByRange(PARTITION_COLUMN, "uuid", "ts") \
             .sortWithinPartitions(PARTITION_COLUMN, "uuid", "ts")
@@ -135,7 +145,7 @@ class ReadingStore:
         self.create()
         if self.appended().filter(F.col(BATCH_COLUMN) == batch_id).limit(1).count() == 0:
             new = self.new_rows(candidates, order)
-            self.append(new.select(*STORED_COLUMNS), batch_id)
+            self.append(new, batch_id)
         return self.batch_rows(batch_id)
 
 

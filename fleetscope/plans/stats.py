@@ -179,48 +179,56 @@ def stall_alerts(arrivals: DataFrame, now) -> DataFrame:
     )
 
 
-def stall_alerts_by_minute(arrivals: DataFrame) -> DataFrame:
-    """stall_alerts evaluated at every whole UTC minute from each producer's first arrival.
+def _round_up_minute(col: str) -> F.Column:
+    # The boundary m covers arrivals in (m - 60 s, m]: an arrival counts for its minute rounded up.
+    t = F.col(col)
+    return F.when(F.date_trunc("minute", t) == t, t) \
+        .otherwise(F.date_trunc("minute", t) + F.expr("INTERVAL 1 MINUTE"))
 
-    Every arrival is attributed to the one or two minute boundaries whose
-    windows it can affect, the per-minute flags are aggregated, and a running
-    maximum over minutes carries the last send and last arrival forward.
-    """
+
+def minute_partials(arrivals: DataFrame) -> DataFrame:
+    """Per producer and minute boundary: sent and rejected counts, last send, last and first arrival."""
     a = _admitted_flag(arrivals)
-    spark = arrivals.sparkSession
-    bounds = a.groupBy("producer").agg(F.min("arrived_at").alias("first"))
-    overall = a.agg(F.max("arrived_at").alias("last")).first()["last"]
-    if overall is None:
-        return spark.createDataFrame([], "producer string, minute timestamp, sending boolean, "
-                                         "failing boolean, stalled boolean, blocked_on_output boolean")
-    minutes = bounds.select(
-        "producer",
-        F.explode(F.sequence(
-            F.date_trunc("minute", F.col("first")) + F.when(
-                F.date_trunc("minute", F.col("first")) < F.col("first"), F.expr("INTERVAL 1 MINUTE")
-            ).otherwise(F.expr("INTERVAL 0 MINUTE")),
-            F.date_trunc("minute", F.lit(overall).cast("timestamp")),
-            F.expr("INTERVAL 1 MINUTE"),
-        )).alias("minute"),
+    return a.withColumn("minute", _round_up_minute("arrived_at")).groupBy("producer", "minute").agg(
+        F.count_if(F.col("sent")).alias("sent"),
+        F.count_if(~F.col("sent")).alias("errors"),
+        F.max(F.when(F.col("sent"), F.col("arrived_at"))).alias("last_sent"),
+        F.max("arrived_at").alias("last_any"),
+        F.min("arrived_at").alias("first_any"),
     )
-    # The boundary m covers arrivals in (m - 60 s, m]: the arrival's own minute rounded up.
-    up = F.when(F.date_trunc("minute", F.col("arrived_at")) == F.col("arrived_at"), F.col("arrived_at")) \
-        .otherwise(F.date_trunc("minute", F.col("arrived_at")) + F.expr("INTERVAL 1 MINUTE"))
-    per_min = a.withColumn("minute", up).groupBy("producer", "minute").agg(
-        F.count_if(F.col("sent")).alias("_sent"),
-        F.count_if(~F.col("sent")).alias("_err"),
-        F.max(F.when(F.col("sent"), F.col("arrived_at"))).alias("_last_sent"),
-        F.max("arrived_at").alias("_last_any"),
+
+
+def alerts_from_partials(partials: DataFrame) -> DataFrame:
+    """Alert states at every whole minute from each producer's first arrival to the last arrival.
+
+    The minute grid of a producer is generated from its first arrival; a
+    running maximum over minutes carries the last send and last arrival
+    forward. Partials from several batches are merged first.
+    """
+    p = partials.groupBy("producer", "minute").agg(
+        F.sum("sent").alias("_sent"), F.sum("errors").alias("_err"),
+        F.max("last_sent").alias("_last_sent"), F.max("last_any").alias("_last_any"),
+        F.min("first_any").alias("_first"),
     )
-    grid = minutes.join(per_min, ["producer", "minute"], "left")
+    last = p.agg(F.max("_last_any").alias("last")).first()["last"]
+    firsts = p.groupBy("producer").agg(F.min("_first").alias("first"))
+    if last is None:
+        return partials.sparkSession.createDataFrame(
+            [], "producer string, minute timestamp, sending boolean, failing boolean, "
+                "stalled boolean, blocked_on_output boolean")
+    first_boundary = F.when(F.date_trunc("minute", F.col("first")) == F.col("first"), F.col("first")) \
+        .otherwise(F.date_trunc("minute", F.col("first")) + F.expr("INTERVAL 1 MINUTE"))
+    grid = firsts.select("producer", F.explode(F.sequence(
+        first_boundary, F.date_trunc("minute", F.lit(last).cast("timestamp")), F.expr("INTERVAL 1 MINUTE"),
+    )).alias("minute"))
+    g = grid.join(p.drop("_first"), ["producer", "minute"], "left")
     w = Window.partitionBy("producer").orderBy("minute") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    grid = grid.withColumn("last_sent", F.max("_last_sent").over(w)) \
-        .withColumn("last_any", F.max("_last_any").over(w))
+    g = g.withColumn("last_sent", F.max("_last_sent").over(w)).withColumn("last_any", F.max("_last_any").over(w))
     m = F.col("minute")
     stalled = F.col("last_sent").isNull() | (F.col("last_sent") < m - F.expr("INTERVAL 60 SECONDS"))
     blocked = stalled & (F.col("last_any") > m - F.expr("INTERVAL 10 SECONDS"))
-    return grid.select(
+    return g.select(
         "producer", "minute",
         (F.coalesce(F.col("_sent"), F.lit(0)) > 0).alias("sending"),
         (F.coalesce(F.col("_err"), F.lit(0)) > 0).alias("failing"),
@@ -229,6 +237,11 @@ def stall_alerts_by_minute(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def stall_alerts_by_minute(arrivals: DataFrame) -> DataFrame:
+    """stall_alerts evaluated at every whole UTC minute from each producer's first arrival."""
+    return alerts_from_partials(minute_partials(arrivals))
+
+
 def ingest_health(exports: DataFrame, arrivals: DataFrame, responses: DataFrame,
                   readings: DataFrame) -> DataFrame:
     """One row per arrival path: read, rejected, storable, new_keys, redelivered, dropped, pending.
