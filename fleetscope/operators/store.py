@@ -117,7 +117,8 @@ class ReadingStore:
         covers; those bounds come from one small aggregate of the batch.
         """
         firsts = first_wins(candidates, order)
-        bounds = firsts.agg(
+        # Same keys, same bounds; the candidates are usually a staged table, cheap to scan.
+        bounds = candidates.agg(
             F.min("ts").alias("lo"), F.max("ts").alias("hi"),
             F.collect_set(F.to_date("ts")).alias("days"),
         ).first()

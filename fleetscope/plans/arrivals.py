@@ -77,7 +77,7 @@ def export_rows(exports: DataFrame, limit: int = BREAKER_LIMIT, time_mode: str =
     recs = recs.withColumn("_invalid", required_field_reason(fields))
     recs = recs.withColumn("bad", F.col("malformed").isNotNull() | F.col("_invalid").isNotNull())
     # The breaker reads the records three times (two windows and a join); split the bodies once.
-    recs = _parsed(with_cut(materialize(recs), limit=limit))
+    recs = _parsed(with_cut(materialize(recs, "export-records"), limit=limit))
     conv = F.col("_conv")
     stage = (
         F.when(F.col("malformed").isNotNull(), F.lit(STAGE_PARSE))

@@ -112,10 +112,10 @@ class IngestTarget:
         counts = staged.agg(
             F.count(F.lit(1)).alias("read"),
             F.count_if(F.col("stage").isNotNull()).alias("rejected"),
+            F.count_if(F.col("stage").isNull()).alias("candidates"),
         ).first()
-        n_candidates = candidates.count()
         stored = appended.count()
-        self.record_batch(batch_id, source, counts["read"], counts["rejected"], n_candidates,
+        self.record_batch(batch_id, source, counts["read"], counts["rejected"], counts["candidates"],
                           stored, True)
         return appended
 

@@ -48,15 +48,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` once as parquet under the shared work folder and continue from the copy.
 
     Used where a plan would otherwise recompute an expensive input for each
-    of its branches; it also cuts the lineage, so a lost executor does not
-    force a replay from the raw input.
+    of its branches. It also cuts the lineage, so a lost executor does not
+    force a replay from the raw input. (A parquet write runs the plan once;
+    an RDD checkpoint would run it once to count and once more to save.)
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
