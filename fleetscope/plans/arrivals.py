@@ -157,31 +157,35 @@ def delivery_candidates(responses: DataFrame) -> DataFrame:
     return stored_shape(delivery_rows(responses), "poll_id", "position")
 
 
-def unified_candidates(exports: DataFrame, arrivals: DataFrame, responses: DataFrame,
-                       limit: int = BREAKER_LIMIT) -> DataFrame:
-    """Storable rows of all three paths with one arrival order.
+ORDER_TYPE = "struct<at:timestamp,path:int,name:string,pos:bigint,sub:int>"
+
+
+def unify_staged(csv_rows: DataFrame, arrival: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Storable rows of the three classified paths, with one arrival order.
 
     The order is (arrival instant, path, then the path's own position): the
     file's exported_at, the body's arrived_at or the poll's polled_at; ties go
     to CSV, then publish bodies, then deliveries.
     """
-    csv = export_rows(exports, limit=limit).filter(F.col("stage").isNull())
-    csv = stored_shape(csv.withColumn("_at", F.col("exported_at")), "_at", "file_name", "record_no") \
-        .select(*STORED_COLUMNS, F.struct(F.col("_at"), F.lit(0), F.col("file_name"),
-                                          F.col("record_no"), F.lit(0)).alias("_order"))
-    msg = arrival_rows(arrivals)
-    msg = stored_shape(msg, "arrived_at", "arrival_id").select(
+    csv = stored_shape(csv_rows, "exported_at", "file_name", "record_no").select(
+        *STORED_COLUMNS, F.struct(F.col("exported_at"), F.lit(0), F.col("file_name"),
+                                  F.col("record_no"), F.lit(0)).alias("_order"))
+    msg = stored_shape(arrival, "arrived_at", "arrival_id").select(
         *STORED_COLUMNS, F.struct(F.col("arrived_at"), F.lit(1), F.lit(""),
                                   F.col("arrival_id"), F.lit(0)).alias("_order"))
-    dlv = delivery_rows(responses)
-    dlv = stored_shape(dlv, "polled_at", "poll_id", "position").select(
+    dlv = stored_shape(delivery, "polled_at", "poll_id", "position").select(
         *STORED_COLUMNS, F.struct(F.col("polled_at"), F.lit(2), F.lit(""),
                                   F.col("poll_id"), F.col("position")).alias("_order"))
-    order_type = "struct<at:timestamp,path:int,name:string,pos:bigint,sub:int>"
-    parts = [p.withColumn("arrival_order", F.col("_order").cast(order_type)).drop("_order")
+    parts = [p.withColumn("arrival_order", F.col("_order").cast(ORDER_TYPE)).drop("_order")
              for p in (csv, msg, dlv)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def unified_candidates(exports: DataFrame, arrivals: DataFrame, responses: DataFrame,
+                       limit: int = BREAKER_LIMIT) -> DataFrame:
+    """Storable rows of all three paths with one arrival order (see ``unify_staged``)."""
+    return unify_staged(export_rows(exports, limit=limit), arrival_rows(arrivals), delivery_rows(responses))
+
+
 def message_fields() -> list[str]:
     return list(MESSAGE_FIELDS)

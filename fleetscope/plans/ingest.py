@@ -162,16 +162,24 @@ def ingest_deliveries(target: IngestTarget, responses: DataFrame, batch_id: str)
 
 def ingest_all(target: IngestTarget, exports: DataFrame, arrivals: DataFrame,
                responses: DataFrame, batch_id: str, limit: int = BREAKER_LIMIT) -> DataFrame:
-    """Load all three arrival paths under one earliest-arrival-wins rule."""
-    unified = A.unified_candidates(exports, arrivals, responses, limit=limit) \
+    """Load all three arrival paths under one earliest-arrival-wins rule.
+
+    Each path is classified and staged once; the unified candidates and
+    every path's rejects are then read from the staged rows.
+    """
+    csv = target.stage(A.export_rows(exports, limit=limit).drop("bad"), f"{batch_id}-csv")
+    msg = target.stage(A.arrival_rows(arrivals), f"{batch_id}-queue")
+    dlv = target.stage(A.delivery_rows(responses), f"{batch_id}-delivery")
+    unified = A.unify_staged(csv, msg, dlv) \
         .withColumnRenamed("value", "value_num").withColumn("stage", F.lit(None).cast("string"))
     staged = target.stage(unified, batch_id)
-    csv_rej = A.export_rejects(exports, limit=limit).withColumn("source", F.lit("csv")) \
+    csv_rej = csv.filter(F.col("stage").isNotNull()) \
+        .select("file_name", "record_no", "raw", "stage", "reason").withColumn("source", F.lit("csv")) \
         .unionByName(A.export_file_rejects(exports).withColumn("source", F.lit("csv")),
                      allowMissingColumns=True)
-    msg_rej = A.arrival_rows(arrivals).filter(F.col("stage").isNotNull()).select(
+    msg_rej = msg.filter(F.col("stage").isNotNull()).select(
         "arrival_id", F.col("body").alias("raw"), "stage", "reason").withColumn("source", F.lit("queue"))
-    dlv_rej = A.delivery_rows(responses).filter(F.col("stage").isNotNull()).groupBy("message_id").agg(
+    dlv_rej = dlv.filter(F.col("stage").isNotNull()).groupBy("message_id").agg(
         F.min_by(F.struct("stage", "reason"), F.struct("poll_id", "position")).alias("_r")
     ).select("message_id", "_r.stage", "_r.reason").withColumn("source", F.lit("delivery"))
     rejects = csv_rej.unionByName(msg_rej, allowMissingColumns=True) \

@@ -4,12 +4,23 @@ A single lookup is a filter on bare ``uuid`` and ``ts`` columns, so both reach
 the parquet scan as pushed filters, followed by an ordered limit, which plans
 as a per-partition top-k (``TakeOrderedAndProject``) with no full sort.
 
-A table of requests is answered in one job: requests are checked the way the
-API checks them (status 400, then 404, else 200), joined to the readings of
-their device inside their window, ranked oldest first, and cut at the cap.
-The rank uses ``row_number() <= cap`` over each request, which Spark plans with
-a partial ``WindowGroupLimit`` before the shuffle, so at most ``cap`` rows per
-request and map task cross the network.
+A table of requests is answered in one job, without joining a request to
+every reading in its window (a request over a busy device's whole history
+would otherwise pull all of that device's rows before the cap):
+
+1. requests are checked the way the API checks them (400, then 404, else 200);
+2. the readings of requested devices, inside the span their requests cover,
+   get a rank within their device, oldest first. The rank is a two-level
+   count: readings per (device, time bucket), a running sum over a device's
+   buckets, and a row number inside each bucket, so no task holds a whole
+   device;
+3. each request's window becomes a rank range (lo, hi]: rows before its start
+   and rows up to its end, each counted as whole buckets plus the rows of one
+   boundary bucket;
+4. the count is ``min(hi - lo, cap)``, and the rows are fetched by an
+   equi-join on (device, rank) for ranks lo+1 .. lo+cap, so at most ``cap``
+   rows per request are ever produced, and a hot device's rows are spread by
+   rank over the whole cluster.
 """
 
 from __future__ import annotations
@@ -96,19 +107,66 @@ def request_status(requests: DataFrame, readings: DataFrame) -> DataFrame:
     return flagged.withColumn("status", status).drop("exists")
 
 
+# Width of the time buckets the two-level rank counts in.
+RANK_BUCKET_SECONDS = 3600
+
+
+def _bucket(ts: Column, bucket_seconds: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+
+
+def rank_ranges(statuses: DataFrame, readings: DataFrame, bucket_seconds: int = RANK_BUCKET_SECONDS):
+    """Rank ranges of status-200 requests and the ranked readings they index.
+
+    Returns ``(ranges, ranked)``: ranges has request_id, id, lo, hi (the
+    request's rows are ranks lo+1 .. hi of its device); ranked has the entry
+    columns plus uuid and ``device_rank``.
+    """
+    ok = statuses.filter(F.col("status") == STATUS_OK).select("request_id", "id", "start", "end")
+    spans = ok.groupBy("id").agg(F.min("start").alias("_lo"), F.max("end").alias("_hi"))
+    r = readings.select("uuid", "ts", "metric_name", "value", "hostname", "gpu_id", "model_name")
+    inside = r.join(spans, (r["uuid"] == spans["id"]) & r["ts"].between(spans["_lo"], spans["_hi"]),
+                    "left_semi").withColumn("_b", _bucket(F.col("ts"), bucket_seconds))
+    counts = inside.groupBy("uuid", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("uuid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    within = Window.partitionBy("uuid", "_b").orderBy(*[F.col(c).asc() for c in ENTRY_ORDER])
+    ranked = inside.join(offsets.select("uuid", "_b", "_before"), ["uuid", "_b"]) \
+        .withColumn("device_rank", F.col("_before") + F.row_number().over(within)).drop("_before")
+
+    def rows_before(bound: str, inclusive: bool) -> DataFrame:
+        req = ok.select("request_id", "id", F.col(bound).alias("_t"),
+                        _bucket(F.col(bound), bucket_seconds).alias("_bt"))
+        whole = req.join(counts, (req["id"] == counts["uuid"]) & (counts["_b"] < req["_bt"])) \
+            .groupBy("request_id").agg(F.sum("_n").alias("_whole"))
+        edge_cond = (req["id"] == ranked["uuid"]) & (ranked["_b"] == req["_bt"]) & (
+            ranked["ts"] <= req["_t"] if inclusive else ranked["ts"] < req["_t"])
+        edge = req.join(ranked.select("uuid", "_b", "ts"), edge_cond) \
+            .groupBy("request_id").agg(F.count(F.lit(1)).alias("_edge"))
+        out = req.select("request_id").join(whole, "request_id", "left").join(edge, "request_id", "left")
+        return out.select("request_id", (F.coalesce(F.col("_whole"), F.lit(0))
+                                         + F.coalesce(F.col("_edge"), F.lit(0))).alias(bound))
+
+    ranges = ok.select("request_id", "id") \
+        .join(rows_before("start", False).withColumnRenamed("start", "lo"), "request_id") \
+        .join(rows_before("end", True).withColumnRenamed("end", "hi"), "request_id")
+    return ranges, ranked.drop("_b")
+
+
 def telemetry_batch(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP,
-                    statuses: DataFrame | None = None) -> DataFrame:
+                    statuses: DataFrame | None = None,
+                    bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
     """Ranked, capped readings of every status-200 request: request_id, rank, entry columns."""
     st = statuses if statuses is not None else request_status(requests, readings)
-    ok = st.filter(F.col("status") == STATUS_OK).select("request_id", "id", "start", "end")
-    r = readings.select("uuid", "ts", "metric_name", "value", "hostname", "gpu_id", "model_name")
-    joined = ok.join(
-        r, (ok["id"] == r["uuid"]) & (r["ts"] >= ok["start"]) & (r["ts"] <= ok["end"]), "inner"
+    ranges, ranked = rank_ranges(st, readings, bucket_seconds)
+    wanted = ranges.filter(F.col("hi") > F.col("lo")).select(
+        "request_id", F.col("id").alias("uuid"), "lo",
+        F.explode(F.sequence(F.col("lo") + 1, F.least(F.col("hi"), F.col("lo") + cap))).alias("device_rank"),
     )
-    w = Window.partitionBy("request_id").orderBy(*[F.col(c).asc() for c in ENTRY_ORDER])
-    ranked = joined.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= cap)
-    return ranked.select("request_id", F.col("rank").cast("int"), F.col("ts").alias("timestamp"),
-                         "metric_name", "value", "hostname", "gpu_id", "model_name")
+    rows = wanted.join(ranked, ["uuid", "device_rank"])
+    return rows.select("request_id", (F.col("device_rank") - F.col("lo")).cast("int").alias("rank"),
+                       F.col("ts").alias("timestamp"), "metric_name", "value", "hostname", "gpu_id",
+                       "model_name")
 
 
 def telemetry_envelope(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP) -> DataFrame:
@@ -135,14 +193,12 @@ def envelope_json(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("request_id", "status", body.alias("json"))
 
 
-def answer_lookups(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP) -> DataFrame:
+def answer_lookups(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP,
+                   bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
     """Status and capped count of every request: request_id, id, status, count."""
     st = request_status(requests, readings)
-    ok = st.filter(F.col("status") == STATUS_OK).select("request_id", "id", "start", "end")
-    r = readings.select("uuid", "ts")
-    counts = ok.join(r, (ok["id"] == r["uuid"]) & (r["ts"] >= ok["start"]) & (r["ts"] <= ok["end"]),
-                     "inner").groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
-    out = st.join(counts, "request_id", "left")
+    ranges, _ = rank_ranges(st, readings, bucket_seconds)
+    out = st.join(ranges.select("request_id", (F.col("hi") - F.col("lo")).alias("_n")), "request_id", "left")
     count = F.when(F.col("status") == STATUS_OK,
                    F.least(F.coalesce(F.col("_n"), F.lit(0)), F.lit(cap))).cast("int")
     return out.select("request_id", "id", "status", count.alias("count"))

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     # JSON objects with a repeated key keep the last value, as Go's decoder does.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Maps built from JSON keys keep the last of repeated keys.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.text import compute_once, trim_ws
 from fleetscope.schema import CSV_REQUIRED
+from fleetscope.sources.tables import spread
 
 # A closed quoted field: doubled quotes inside, line breaks allowed.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -74,19 +75,6 @@ def _index_column(name: str) -> str:
     return f"_idx_{name}"
 
 
-def spread(df: DataFrame, key: str = "file_name") -> DataFrame:
-    """Spread rows over the cluster when the input has fewer partitions than cores.
-
-    A table of whole files is often one parquet row group, which Spark reads
-    as one task; splitting those bodies would then run on one core. The check
-    is on plan metadata only, and large inputs are left as they are.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
-
-
 def export_files(exports: DataFrame) -> DataFrame:
     """One row per export file: header check, column positions and data records.
 
@@ -99,7 +87,7 @@ def export_files(exports: DataFrame) -> DataFrame:
         F.regexp_extract(F.col("body"), r"\A(?:\r?\n)*+(" + RECORD_PATTERN + ")", 1),
         r"(?:\r?\n|\r)\z", "",
     )
-    files = spread(exports).select(
+    files = spread(exports, "file_name").select(
         "file_name", "producer_host", "exported_at", recs.alias("_recs"),
         F.nullif(first, F.lit("")).alias("_header"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.parse import parse_rfc3339
 from fleetscope.schema import CONSUME_RESPONSE_SCHEMA, MESSAGE_FIELDS
+from fleetscope.sources.tables import spread
 
 
 def delivery_unnest(responses: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def delivery_unnest(responses: DataFrame) -> DataFrame:
     An empty list gives no rows. Absent message fields become ''. Keeps
     poll_id, consumer_id and polled_at for ordering and accounting.
     """
-    parsed = responses.select(
+    parsed = spread(responses, "poll_id").select(
         "poll_id", "consumer_id", "polled_at",
         F.from_json("response", CONSUME_RESPONSE_SCHEMA).alias("_r"),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.parse import format_rfc3339, shortest_double_text
 from fleetscope.functions.text import compute_once
+from fleetscope.sources.tables import spread
 from fleetscope.schema import MAX_BODY_BYTES, MESSAGE_FIELDS, REQUIRED_FIELDS
 
 # Admission failures, in the order they are checked.
@@ -34,10 +35,6 @@ _ALLOWED_TYPES = ["STRING", "VOID"]
 _JSON_SPACE = " \t\n\r"
 
 
-def _entries_for(entries: Column, field: str) -> Column:
-    return F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(field))
-
-
 def decode_fields(body: Column) -> dict[str, Column]:
     """Admission reason and the nine fields of each body, as columns.
 
@@ -53,19 +50,19 @@ def decode_fields(body: Column) -> dict[str, Column]:
         & stripped.startswith("{")
         & stripped.endswith("}")
     )
+    known = F.array(*[F.lit(f) for f in MESSAGE_FIELDS])
     typed = F.map_entries(F.try_variant_get(variant, "$", "map<string,variant>"))
-    ordered = F.map_entries(F.from_json(body, "map<string,string>"))
-    bad_type = F.lit(False)
-    for field in MESSAGE_FIELDS:
-        wrong = F.exists(
-            _entries_for(typed, field),
-            lambda e: ~F.schema_of_variant(e["value"]).isin(_ALLOWED_TYPES),
-        )
-        bad_type = bad_type | F.coalesce(wrong, F.lit(False))
-    values = {}
-    for field in MESSAGE_FIELDS:
-        last = F.try_element_at(_entries_for(ordered, field), F.lit(-1))
-        values[field] = F.coalesce(last["value"], F.lit(""))
+    bad_type = F.coalesce(F.exists(
+        typed,
+        lambda e: F.array_contains(known, F.lower(e["key"]))
+        & ~F.schema_of_variant(e["value"]).isin(_ALLOWED_TYPES),
+    ), F.lit(False))
+    # Keys folded to lower case in document order; the last duplicate wins.
+    folded = F.map_from_entries(F.transform(
+        F.map_entries(F.from_json(body, "map<string,string>")),
+        lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")),
+    ))
+    values = {f: F.coalesce(F.try_element_at(folded, F.lit(f)), F.lit("")) for f in MESSAGE_FIELDS}
     missing = F.lit(False)
     for field in REQUIRED_FIELDS:
         missing = missing | (values[field] == "")
@@ -83,6 +80,7 @@ def decode_fields(body: Column) -> dict[str, Column]:
 def message_decode(arrivals: DataFrame, body_col: str = "body", keep_body: bool = False) -> DataFrame:
     """Each arrival with ``reason`` (null if admitted) and the nine fields (null if rejected)."""
     others = [c for c in arrivals.columns if keep_body or c != body_col]
+    arrivals = spread(arrivals, "arrival_id")
     decoded = decode_fields(F.col(body_col))
     raw = compute_once(arrivals, {"_d": F.struct(*[e.alias(n) for n, e in decoded.items()])},
                        keep=others).select(*others, "_d.*")

@@ -9,6 +9,21 @@ from fleetscope.session import configure
 TABLES = ("gpu_metrics", "metric_exports", "queue_messages", "consume_responses", "lookup_requests")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer partitions than cores.
+
+    A table of whole files or raw bodies is often one parquet row group,
+    which Spark reads as one task; parsing it would then run on one core.
+    Rows are hashed on ``key`` (so a retried task gets the same rows). The
+    check reads plan metadata only, and inputs that are already split are
+    left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if key in df.columns and df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
