@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.parse import parse_rfc3339
 from fleetscope.schema import ENTRY_COLUMNS, LOOKUP_CAP
+from fleetscope.session import materialize
 
 # Order of a device's readings: oldest first, ties broken on the rest of the key.
 ENTRY_ORDER = ["ts", "hostname", "gpu_id", "metric_name"]
@@ -122,7 +123,9 @@ def rank_ranges(statuses: DataFrame, readings: DataFrame, bucket_seconds: int =
     request's rows are ranks lo+1 .. hi of its device); ranked has the entry
     columns plus uuid and ``device_rank``.
     """
-    ok = statuses.filter(F.col("status") == STATUS_OK).select("request_id", "id", "start", "end")
+    # Both inputs are read by several branches below; each is written once.
+    ok = materialize(statuses.filter(F.col("status") == STATUS_OK)
+                     .select("request_id", "id", "start", "end"), "lookup-requests")
     spans = ok.groupBy("id").agg(F.min("start").alias("_lo"), F.max("end").alias("_hi"))
     r = readings.select("uuid", "ts", "metric_name", "value", "hostname", "gpu_id", "model_name")
     inside = r.join(spans, (r["uuid"] == spans["id"]) & r["ts"].between(spans["_lo"], spans["_hi"]),
@@ -131,8 +134,10 @@ def rank_ranges(statuses: DataFrame, readings: DataFrame, bucket_seconds: int =
     earlier = Window.partitionBy("uuid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     within = Window.partitionBy("uuid", "_b").orderBy(*[F.col(c).asc() for c in ENTRY_ORDER])
-    ranked = inside.join(offsets.select("uuid", "_b", "_before"), ["uuid", "_b"]) \
-        .withColumn("device_rank", F.col("_before") + F.row_number().over(within)).drop("_before")
+    ranked = materialize(inside.join(offsets.select("uuid", "_b", "_before"), ["uuid", "_b"])
+                         .withColumn("device_rank", F.col("_before") + F.row_number().over(within))
+                         .drop("_before"), "lookup-ranked")
+    counts = ranked.groupBy("uuid", "_b").agg(F.count(F.lit(1)).alias("_n"))
 
     def rows_before(bound: str, inclusive: bool) -> DataFrame:
         req = ok.select("request_id", "id", F.col(bound).alias("_t"),
