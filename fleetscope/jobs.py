@@ -68,9 +68,16 @@ def _lookup_args(spark, tables_dir, device_id, start, end):
 
 # -- CSV exports ------------------------------------------------------------
 
-def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed data record of every readable export file, as strings."""
-    return csv_export.csv_scan(T.metric_exports(spark, tables_dir))
+def csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every well-formed data record of every readable export file, as strings.
+
+    Files that cannot be read (empty, or missing a required column) are
+    reported with their reason in ``<out_dir>/failed_files``.
+    """
+    exports = T.metric_exports(spark, tables_dir)
+    out = out_dir or new_work_dir(spark, "csv-scan")
+    csv_export.file_failures(exports).write.mode("overwrite").parquet(f"{out}/failed_files")
+    return csv_export.csv_scan(exports)
 
 
 def csv_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +131,19 @@ def assign_message_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.assign_message_id(recs)
 
 
-def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every export record that cannot be stored, with stage and reason."""
-    return stats.quarantine_rejects(T.metric_exports(spark, tables_dir))
+def quarantine_rejects(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       batch_id: str = "quarantine-0") -> DataFrame:
+    """Every export record that cannot be stored, with stage and reason.
+
+    The rejects, with raw text, go to the ``rejects`` table under ``root``,
+    replacing that batch's partition, so a replay adds each record once.
+    """
+    exports = T.metric_exports(spark, tables_dir)
+    target = ingest.IngestTarget(spark, root or new_work_dir(spark, "quarantine"))
+    rows = A.export_rejects(exports).withColumn("source", F.lit("csv"))
+    target.write_rejects(rows, batch_id)
+    return target.rejects().filter(F.col("batch_id") == batch_id) \
+        .select("file_name", "record_no", "stage", "reason")
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +161,7 @@ def csv_publish(spark: SparkSession, tables_dir: str, publish_time=None, out_dir
     bodies = ingest.csv_publish(T.metric_exports(spark, tables_dir),
                                 publish_time if publish_time is not None else _now())
     out = out_dir or new_work_dir(spark, "csv-publish")
+    stats.source_stats(T.metric_exports(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/counters")
     bodies.write.mode("overwrite").parquet(f"{out}/bodies")
     written = spark.read.parquet(f"{out}/bodies")
     messages.write_bodies(written, f"{out}/text")
