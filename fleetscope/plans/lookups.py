@@ -48,19 +48,24 @@ def _entries(readings: DataFrame) -> DataFrame:
                            "hostname", "gpu_id", "model_name")
 
 
-def _window_filter(device_id, start, end) -> Column:
-    return (F.col("uuid") == F.lit(device_id)) & F.col("ts").between(
-        F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+def _window(readings: DataFrame, device_id, start, end) -> DataFrame:
+    """Rows of one device in [start, end]; on a day-partitioned store the days are pruned too."""
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    cond = (F.col("uuid") == F.lit(device_id)) & F.col("ts").between(lo, hi)
+    if "ts_date" in readings.columns:
+        # A ts range does not prune ts_date folders by itself; say it in days as well.
+        cond = cond & F.col("ts_date").between(F.to_date(lo), F.to_date(hi))
+    return readings.filter(cond)
 
 
 def telemetry_range(readings: DataFrame, device_id: str, start, end) -> DataFrame:
     """One device's readings with start <= ts <= end, as lookup entries; no order, no cap."""
-    return _entries(readings.filter(_window_filter(device_id, start, end)))
+    return _entries(_window(readings, device_id, start, end))
 
 
 def get_telemetry(readings: DataFrame, device_id: str, start, end, cap: int = LOOKUP_CAP) -> DataFrame:
     """One device's readings in [start, end], oldest first, at most ``cap`` rows."""
-    rows = readings.filter(_window_filter(device_id, start, end)) \
+    rows = _window(readings, device_id, start, end) \
         .orderBy(*[F.col(c).asc() for c in ENTRY_ORDER]).limit(cap)
     return _entries(rows)
 

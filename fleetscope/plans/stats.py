@@ -130,24 +130,23 @@ def poison_messages(responses: DataFrame, max_deliveries: int = MAX_DELIVERIES)
 def redelivery_gaps(responses: DataFrame) -> DataFrame:
     """Per message delivered more than once: deliveries, first and last poll time, largest gap.
 
-    The gap between consecutive deliveries needs their order, so each
-    message's deliveries are collected (they number a handful, bounded by the
-    queue's delivery limit) and sorted inside the row.
+    The gap to the previous delivery comes from a window in delivery order;
+    the window sorts (and can spill), so even a message delivered very often
+    never has to fit in memory as one list.
     """
     d = A.delivery_rows(responses).select("message_id", "poll_id", "position", "polled_at")
-    per = d.groupBy("message_id").agg(
+    order = Window.partitionBy("message_id").orderBy("poll_id", "position")
+    gaps = d.withColumn("_gap", (F.unix_micros("polled_at") - F.lag(F.unix_micros("polled_at")).over(order))
+                        / F.lit(1e6))
+    per = gaps.groupBy("message_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.sort_array(F.collect_list(F.struct("poll_id", "position", "polled_at"))).alias("_d"),
-    ).filter(F.col("deliveries") > 1)
-    secs = F.transform(F.col("_d"), lambda x: F.unix_micros(x["polled_at"]))
-    gaps = F.transform(F.slice(secs, 2, F.greatest(F.size(secs) - 1, F.lit(0))),
-                       lambda v, i: (v - F.try_element_at(secs, i + 1)) / F.lit(1e6))
-    return per.select(
-        "message_id",
-        F.col("deliveries").cast("int"),
-        F.try_element_at(F.col("_d"), F.lit(1))["polled_at"].alias("first_polled"),
-        F.try_element_at(F.col("_d"), F.lit(-1))["polled_at"].alias("last_polled"),
-        F.array_max(gaps).cast("double").alias("max_gap_seconds"),
+        F.min_by("polled_at", F.struct("poll_id", "position")).alias("first_polled"),
+        F.max_by("polled_at", F.struct("poll_id", "position")).alias("last_polled"),
+        F.max("_gap").alias("max_gap_seconds"),
+    )
+    return per.filter(F.col("deliveries") > 1).select(
+        "message_id", F.col("deliveries").cast("int"), "first_polled", "last_polled",
+        F.col("max_gap_seconds").cast("double"),
     )
 
 

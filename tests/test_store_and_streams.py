@@ -174,3 +174,35 @@ def test_stall_alerts_at_a_minute_match_the_minute_grid(spark, small_tables):
     point = {r.producer: tuple(r)[1:] for r in stats.stall_alerts(arrivals, at).collect()}
     grid = stats.stall_alerts_by_minute(arrivals).filter(F.col("minute") == F.lit(at).cast("timestamp"))
     assert {r.producer: tuple(r)[2:] for r in grid.collect()} == point
+
+
+class FailingOnce(S.DeliveryStream):
+    """A collector whose second batch fails right after its writes, the first time only."""
+
+    failed = False
+
+    def handle(self, batch, batch_id):
+        super().handle(batch, batch_id)
+        if batch_id == 1 and not FailingOnce.failed:
+            FailingOnce.failed = True
+            raise RuntimeError("made-up failure after the write, for the test")
+
+
+def test_delivery_stream_failure_after_write_then_restart(spark, small_tables, workdir):
+    flat = stream_copy(spark, small_tables, workdir, "consume_responses", "poll_id", 3)
+    root = os.path.join(workdir, "fail")
+    base = [os.path.join(small_tables, "gpu_metrics.parquet")]
+    q = FailingOnce(spark, root, base).start(S.read_stream(spark, flat, max_files_per_trigger=1))
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert FailingOnce.failed
+    job = S.DeliveryStream(spark, root, base)
+    job.start(S.read_stream(spark, flat, max_files_per_trigger=1)).awaitTermination()
+    batch = jobs.delivery_ingest(spark, small_tables, root=os.path.join(workdir, "whole"))
+    assert norm_rows(spark_rows(job.stored())) == norm_rows(spark_rows(batch))
+    attempts = job.target.batches().filter(F.col("batch_id") == "stream-1").count()
+    assert attempts == 2
+    totals = job.metrics().agg(F.sum("consumed")).first()[0]
+    assert totals == jobs.load_stats(spark, small_tables).first()["messages_consumed"]
