@@ -69,3 +69,22 @@ def test_list_gpus_binary_order(spark):
     df = spark.createDataFrame(rows, "uuid string, hostname string, gpu_id string, model_name string")
     got = [tuple(r) for r in L.list_gpus(df).collect()]
     assert got == [("GPU-c", "Node-1", "0", "H"), ("GPU-b", "node-1", "10", "H"), ("GPU-a", "node-1", "2", "H")]
+
+
+def test_lookup_on_store_prunes_days(spark, small_tables, workdir):
+    import datetime as dt
+
+    from fleetscope.operators.store import ReadingStore
+
+    store = ReadingStore(spark, os.path.join(workdir, "store"))
+    readings = spark.read.parquet(os.path.join(small_tables, "gpu_metrics.parquet"))
+    store.append(readings, "load-0")
+    table = store.appended()
+    device = jobs.busiest_device(readings)
+    start, end = dt.datetime(2026, 5, 6), dt.datetime(2026, 5, 7, 12)
+    got = L.get_telemetry(table, device, start, end, cap=50)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ts_date" in plan
+    assert "EqualTo(uuid," in plan
+    flat = L.get_telemetry(readings, device, start, end, cap=50)
+    assert spark_rows(got) == spark_rows(flat)
