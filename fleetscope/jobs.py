@@ -24,8 +24,8 @@ from fleetscope.operators.dedup import first_wins
 from fleetscope.operators.store import ReadingStore
 from fleetscope.plans import arrivals as A
 from fleetscope.plans import fleet, ingest, lookups, stats
-from fleetscope.schema import CSV_REQUIRED, LOOKUP_CAP, MESSAGE_FIELDS, STORED_COLUMNS
-from fleetscope.session import configure, new_work_dir
+from fleetscope.schema import CSV_REQUIRED, LOOKUP_CAP, MESSAGE_FIELDS
+from fleetscope.session import new_work_dir
 from fleetscope.sources import csv_export, deliveries, messages
 from fleetscope.sources import tables as T
 

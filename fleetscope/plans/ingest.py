@@ -155,7 +155,7 @@ def ingest_deliveries(target: IngestTarget, responses: DataFrame, batch_id: str)
         F.min_by(F.struct("stage", "reason", F.to_json(F.struct(*A.message_fields())).alias("raw")),
                  F.struct("poll_id", "position")).alias("_r")
     ).select("message_id", "_r.raw", "_r.stage", "_r.reason")
-    # Each poll is one collector batch in the reference; the whole table is one batch here.
+    # A collector that polls writes one batch per poll; a whole table is loaded as one batch.
     rejects = once.withColumn("source", F.lit("delivery"))
     return target.store_batch(staged, ["poll_id", "position"], batch_id, "delivery", rejects)
 
