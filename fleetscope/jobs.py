@@ -397,6 +397,27 @@ def jdbc_io(spark: SparkSession, tables_dir: str, url: str | None = None) -> Dat
 
 
 
+def table_create(spark: SparkSession, tables_dir: str, root: str | None = None,
+                 name: str = "gpu_metrics_store") -> DataFrame:
+    """Create the readings table (idempotently) and load gpu_metrics into it; return it.
+
+    The table is registered in the catalog, partitioned by day and laid out
+    for lookups by device and time; the load is an insert-if-absent, so
+    running it again adds nothing.
+    """
+    from fleetscope.operators.store import create_table
+
+    location = root or new_work_dir(spark, "table-create")
+    create_table(spark, name, location)
+    store = ReadingStore(spark, location)
+    readings = T.gpu_metrics(spark, tables_dir).withColumn("_pos", F.monotonically_increasing_id())
+    store.insert_if_absent(readings, ["_pos"], "initial-load")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name).select(*[c for c in spark.table(name).columns
+                                      if c not in ("batch_id", "ts_date")])
+
+
 # -- streams, run until every present input is taken in ---------------------------
 
 def _stream_root(spark: SparkSession, purpose: str) -> str:
