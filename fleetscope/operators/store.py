@@ -50,6 +50,23 @@ def day_filter(start, end) -> F.Column:
                                            F.to_date(F.lit(end).cast("timestamp")))
 
 
+def within_time_of(readings: DataFrame, keys: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """``readings`` narrowed to the time range (and days) that ``keys`` covers.
+
+    A join of a very large table against a smaller key set would otherwise
+    scan and shuffle the whole table; the range comes from one small
+    aggregate of the keys and reaches the scan as a pushed filter (and as a
+    partition filter on a day-partitioned store).
+    """
+    b = keys.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
+    if b is None or b["lo"] is None:
+        return readings.limit(0)
+    out = readings.filter(F.col("ts").between(F.lit(b["lo"]), F.lit(b["hi"])))
+    if PARTITION_COLUMN in readings.columns:
+        out = out.filter(F.col(PARTITION_COLUMN).between(F.to_date(F.lit(b["lo"])), F.to_date(F.lit(b["hi"]))))
+    return out
+
+
 class ReadingStore:
     """An appendable readings table at ``root``, plus optional read-only base snapshots."""
 

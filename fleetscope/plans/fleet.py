@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.operators.store import within_time_of
 from fleetscope.plans import arrivals as A
 from fleetscope.schema import KEY
 
@@ -48,7 +49,7 @@ def key_conflicts(responses: DataFrame, readings: DataFrame) -> DataFrame:
         *KEY, "value", "uuid", F.struct(F.lit(1).alias("src"), F.col("poll_id").cast("long").alias("poll_id"),
                  F.col("position").alias("position")).alias("_o"))
     keys = d.select(*KEY).distinct()
-    stored = readings.select(*KEY, "value", "uuid").join(keys, KEY, "left_semi") \
+    stored = within_time_of(readings, d).select(*KEY, "value", "uuid").join(keys, KEY, "left_semi") \
         .withColumn("_o", F.struct(F.lit(0).alias("src"), F.lit(0).cast("long").alias("poll_id"),
                                    F.lit(0).alias("position")))
     versions = d.unionByName(stored).withColumn("_v", _normalized_value())
@@ -68,7 +69,8 @@ def late_arrivals(arrivals: DataFrame, readings: DataFrame, lag_seconds: float =
     firsts = conv.groupBy(*KEY).agg(F.min("arrival_id").alias("_first"))
     lag = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / F.lit(1e6)
     late = conv.withColumn("lag_seconds", lag).filter(F.col("lag_seconds") > lag_seconds)
-    stored_keys = readings.select(*KEY).join(late.select(*KEY).distinct(), KEY, "left_semi") \
+    stored_keys = within_time_of(readings, late).select(*KEY) \
+        .join(late.select(*KEY).distinct(), KEY, "left_semi") \
         .withColumn("_stored", F.lit(True))
     out = late.join(firsts, KEY, "left").join(stored_keys, KEY, "left")
     new_key = (F.col("_first") == F.col("arrival_id")) & F.col("_stored").isNull()

@@ -251,6 +251,7 @@ def ingest_health(exports: DataFrame, arrivals: DataFrame, responses: DataFrame,
     one distributed aggregate; only the resulting counts reach the driver.
     """
     from fleetscope.operators.dedup import first_wins
+    from fleetscope.operators.store import within_time_of
     from fleetscope.schema import KEY
 
     def _counts(rows: DataFrame, *extra) -> dict:
@@ -263,7 +264,7 @@ def ingest_health(exports: DataFrame, arrivals: DataFrame, responses: DataFrame,
 
     def _new_keys(cand: DataFrame, order: list[str]) -> int:
         firsts = first_wins(cand, order).select(*KEY)
-        return firsts.join(readings.select(*KEY), KEY, "left_anti").count()
+        return firsts.join(within_time_of(readings, cand).select(*KEY), KEY, "left_anti").count()
 
     csv_rows = A.export_rows(exports)
     csv = _counts(csv_rows)
