@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.plans import arrivals as A
 from fleetscope.schema import BREAKER_LIMIT, MAX_DELIVERIES
+from fleetscope.session import materialize
 
 
 def bad_row_breaker(exports: DataFrame, limit: int = BREAKER_LIMIT) -> DataFrame:
@@ -266,16 +267,17 @@ def ingest_health(exports: DataFrame, arrivals: DataFrame, responses: DataFrame,
         firsts = first_wins(cand, order).select(*KEY)
         return firsts.join(within_time_of(readings, cand).select(*KEY), KEY, "left_anti").count()
 
-    csv_rows = A.export_rows(exports)
+    # Each path's classified rows feed two aggregates; classify once.
+    csv_rows = materialize(A.export_rows(exports).drop("bad"), "health-csv")
     csv = _counts(csv_rows)
     csv["new_keys"] = _new_keys(A.stored_shape(csv_rows, "file_name", "record_no"), ["file_name", "record_no"])
 
-    arr_rows = A.arrival_rows(arrivals)
+    arr_rows = materialize(A.arrival_rows(arrivals), "health-queue")
     queue = _counts(arr_rows, (F.count(F.lit(1)) - F.count_distinct(F.sha2(F.col("body"), 256)))
                     .alias("redelivered"))
     queue["new_keys"] = _new_keys(A.stored_shape(arr_rows, "arrival_id"), ["arrival_id"])
 
-    dlv_rows = A.delivery_rows(responses)
+    dlv_rows = materialize(A.delivery_rows(responses), "health-delivery")
     dlv = _counts(dlv_rows)
     dlv["new_keys"] = _new_keys(A.stored_shape(dlv_rows, "poll_id", "position"), ["poll_id", "position"])
     dlv.update(delivery_reconcile(responses).select("redelivered", "dropped", "pending").first().asDict())
