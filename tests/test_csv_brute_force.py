@@ -56,16 +56,17 @@ def python_ingest(tables, limit=10):
                     rejects[key] = ("convert", "bad_value")
                 else:
                     host = vals["Hostname"] or (e["producer_host"] or "").strip(WS) or "unknown-host"
-                    candidates.append(((ts, host, vals["gpu_id"], vals["metric_name"]), value, vals["uuid"]))
+                    candidates.append(((ts, host, vals["gpu_id"], vals["metric_name"]), value, vals["uuid"],
+                                       (e["exported_at"], 0, e["file_name"], no, 0)))
     keys, new = stored_keys(tables), {}
-    for key, value, uuid in candidates:
+    for key, value, uuid, _ in candidates:
         if key not in keys and key not in new:
             new[key] = (value, uuid)
-    return rejects, new, cuts
+    return rejects, new, cuts, candidates
 
 
 def test_csv_jobs_match_python(spark, small_tables, workdir):
-    rejects, new, cuts = python_ingest(small_tables)
+    rejects, new, cuts, _ = python_ingest(small_tables)
     got_rejects = {(r.file_name, r.record_no): (r.stage, r.reason)
                    for r in jobs.quarantine_rejects(spark, small_tables, root=os.path.join(workdir, "q")).collect()}
     assert got_rejects == rejects
@@ -76,3 +77,42 @@ def test_csv_jobs_match_python(spark, small_tables, workdir):
         assert got[k][1] == u and (got[k][0] == v or (math.isnan(v) and math.isnan(got[k][0])))
     got_cuts = {r.file_name: r.cut for r in jobs.bad_row_breaker(spark, small_tables).collect()}
     assert got_cuts == cuts
+
+
+def test_unified_ingest_matches_python(spark, small_tables, workdir):
+    import datetime as dt
+    import json
+
+    from tests.test_messages import admit
+
+    utc = dt.timezone.utc
+    _, _, _, cands = python_ingest(small_tables)
+    for a in pq.read_table(os.path.join(small_tables, "queue_messages.parquet")).to_pylist():
+        reason, f = admit(a["body"])
+        if reason is None:
+            ts = parse_time(f["timestamp"])
+            v = parse_float(f["value"]) if ts is not None else None
+            if ts is not None and v is not None:
+                cands.append(((ts, f["hostname"], f["gpu_id"], f["metric_name"]), v, f["uuid"],
+                              (a["arrived_at"], 1, "", a["arrival_id"], 0)))
+    for p in pq.read_table(os.path.join(small_tables, "consume_responses.parquet")).to_pylist():
+        for pos, d in enumerate(json.loads(p["response"]).get("messages") or [], start=1):
+            m = {k: (d["message"].get(k) or "") for k in ["timestamp", "metric_name", "gpu_id", "uuid",
+                                                         "hostname", "value"]}
+            ts = parse_time(m["timestamp"])
+            v = parse_float(m["value"]) if ts is not None else None
+            if ts is not None and v is not None:
+                cands.append(((ts, m["hostname"], m["gpu_id"], m["metric_name"]), v, m["uuid"],
+                              (p["polled_at"], 2, "", p["poll_id"], pos)))
+    keys, best = stored_keys(small_tables), {}
+    for key, v, u, order in cands:
+        order = (order[0].astimezone(utc),) + order[1:]
+        if key in keys:
+            continue
+        if key not in best or order < best[key][2]:
+            best[key] = (v, u, order)
+    got = {(r.ts, r.hostname, r.gpu_id, r.metric_name): (r.value, r.uuid)
+           for r in jobs.unified_ingest(spark, small_tables, root=os.path.join(workdir, "u")).collect()}
+    assert set(got) == set(best)
+    for k, (v, u, _) in best.items():
+        assert got[k][1] == u and (got[k][0] == v or (math.isnan(v) and math.isnan(got[k][0])))
