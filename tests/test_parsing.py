@@ -106,3 +106,51 @@ def test_message_admission(spark):
 def test_single_time(spark, text, ok):
     df = spark.createDataFrame([(text,)], "s string")
     assert (df.select(parse_rfc3339("s")).first()[0] is not None) == ok
+
+
+def _random_texts(seed, alphabet, pieces, n):
+    import random
+
+    rnd = random.Random(seed)
+    out = set()
+    while len(out) < n:
+        out.add("".join(rnd.choice(pieces) if rnd.random() < 0.3 else rnd.choice(alphabet)
+                        for _ in range(rnd.randint(0, 12))))
+    return sorted(out)
+
+
+def test_float_parser_fuzz_matches_python(spark):
+    from tests.test_messages import parse_float
+
+    texts = _random_texts(11, "0123456789.eE+-xXpPabcdf_ ,", ["inf", "nan", "Infinity", "0x1", "e9", "1e999"], 3000)
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r.s: r.v for r in df.select("s", parse_strict_float("s").alias("v")).collect()}
+    for t in texts:
+        want = parse_float(t)
+        v = got[t]
+        if want is None:
+            assert v is None, t
+        else:
+            assert v is not None and (v == want or (math.isnan(v) and math.isnan(want))), t
+
+
+def test_time_parser_fuzz_matches_python(spark):
+    import random
+
+    from tests.test_messages import parse_time
+
+    rnd = random.Random(5)
+    texts = set()
+    while len(texts) < 3000:
+        y = rnd.choice(["2026", "2024", "1999", "0000"])
+        mo, d = rnd.randint(0, 13), rnd.randint(0, 32)
+        h, mi, s = rnd.randint(0, 25), rnd.randint(0, 61), rnd.randint(0, 61)
+        frac = rnd.choice(["", ".5", ".123456789", ".1234567890", ".", ",5"])
+        zone = rnd.choice(["Z", "z", "+05:30", "-01:00", "+24:00", "+00:60", "", "+0530"])
+        sep = rnd.choice(["T", "T", "T", " ", "t"])
+        texts.add(f"{y}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}")
+    texts = sorted(t for t in texts if not t.startswith("0000"))
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r.s: r.t for r in df.select("s", parse_rfc3339("s").alias("t")).collect()}
+    for t in texts:
+        assert got[t] == parse_time(t), t

@@ -78,6 +78,9 @@ def test_csv_ingest_twice_stores_nothing_more(spark, small_tables, workdir):
     assert first > 0 and second == 0
     batches = target.batches().collect()
     assert {b.batch_id for b in batches} == {"csv-0", "csv-again"} and all(b.success for b in batches)
+    for b in batches:
+        # Every record read is stored, a duplicate of a stored or earlier key, or rejected.
+        assert b.read == b.stored + b.duplicates + b.rejected
     rejects = target.rejects().filter(F.col("batch_id") == "csv-0")
     assert rejects.count() == jobs.reject_summary(spark, small_tables).agg(F.sum("records")).first()[0]
 
