@@ -131,3 +131,46 @@ def test_message_path_matches_brute_force(spark, small_tables, workdir):
         else:
             assert arrival_id not in late
         seen.add(key)
+
+
+def python_alerts(arrivals, now):
+    out = {}
+    for a in arrivals:
+        at = a["arrived_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if at > now:
+            continue
+        sent = admit(a["body"])[0] is None
+        p = out.setdefault(a["producer"], {"sent_1m": False, "err_1m": False, "last_sent": None, "last": None})
+        recent = now - dt.timedelta(seconds=60) < at
+        p["sent_1m"] |= sent and recent
+        p["err_1m"] |= (not sent) and recent
+        if sent and (p["last_sent"] is None or at > p["last_sent"]):
+            p["last_sent"] = at
+        if p["last"] is None or at > p["last"]:
+            p["last"] = at
+    flags = {}
+    for prod, p in out.items():
+        stalled = p["last_sent"] is None or p["last_sent"] < now - dt.timedelta(seconds=60)
+        blocked = stalled and p["last"] > now - dt.timedelta(seconds=10)
+        flags[prod] = (p["sent_1m"], p["err_1m"], stalled, blocked)
+    return flags
+
+
+def test_stall_alerts_match_python(spark, small_tables):
+    from fleetscope.plans import stats
+    from pyspark.sql import functions as F
+
+    arrivals = pq.read_table(os.path.join(small_tables, "queue_messages.parquet")).to_pylist()
+    df = spark.read.parquet(os.path.join(small_tables, "queue_messages.parquet"))
+    grid = stats.stall_alerts_by_minute(df)
+    times = sorted(a["arrived_at"].astimezone(dt.timezone.utc).replace(tzinfo=None) for a in arrivals)
+    # Minutes right after arrivals exercise the 10 s and 60 s edges.
+    samples = [dt.datetime(2026, 5, 10, 12, 0, 0)]
+    for t in times[::max(1, len(times) // 12)]:
+        samples.append(t.replace(second=0, microsecond=0) + dt.timedelta(minutes=1))
+    for now in samples:
+        want = python_alerts(arrivals, now)
+        got = {r.producer: tuple(r)[1:] for r in stats.stall_alerts(df, now).collect()}
+        assert got == want, now
+        at_minute = {r.producer: tuple(r)[2:] for r in grid.filter(F.col("minute") == F.lit(now)).collect()}
+        assert at_minute == want, now
