@@ -115,3 +115,30 @@ def test_counters_match_python(spark, small_tables):
         upto = [k for k in rejects if k[0] == name and (cut is None or k[1] <= cut)
                 and rejects[k][0] in ("parse", "validate", "breaker")]
         assert counters[name].errors_total == len(upto)
+
+
+def test_csv_publish_matches_python(spark, small_tables, workdir):
+    t = dt.datetime(2026, 6, 1, 8, 30, 15, 250000)
+    got = {(r.file_name, r.record_no): json.loads(r.body)
+           for r in jobs.csv_publish(spark, small_tables, publish_time=t, out_dir=os.path.join(workdir, "p")).collect()}
+    want = {}
+    for e, status, _, header, recs in python_files(small_tables):
+        if status != "ok":
+            continue
+        names, idx = header
+        run, cut = 0, None
+        for no, (raw, fields) in enumerate(recs, start=1):
+            ok = fields is not None and len(fields) == len(names)
+            vals = {r: fields[idx[r]].strip(WS) for r in REQUIRED} if ok else None
+            bad = not ok or any(vals[f] == "" for f in ["metric_name", "uuid", "value"])
+            run = run + 1 if bad else 0
+            if cut is None and run >= 10:
+                cut = no
+            if bad or cut is not None:
+                continue
+            host = vals["Hostname"] or (e["producer_host"] or "").strip(WS) or "unknown-host"
+            want[(e["file_name"], no)] = {
+                "timestamp": "2026-06-01T08:30:15Z", "metric_name": vals["metric_name"], "gpu_id": vals["gpu_id"],
+                "device": vals["device"], "uuid": vals["uuid"], "model_name": vals["modelName"], "hostname": host,
+                "value": vals["value"], "labels_raw": vals["labels_raw"]}
+    assert got == want
