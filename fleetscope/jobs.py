@@ -76,7 +76,7 @@ def csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     """
     exports = T.metric_exports(spark, tables_dir)
     out = out_dir or new_work_dir(spark, "csv-scan")
-    csv_export.file_failures(exports).write.mode("overwrite").parquet(f"{out}/failed_files")
+    csv_export.file_failures(exports).write.mode("errorifexists").parquet(f"{out}/failed_files")
     return csv_export.csv_scan(exports)
 
 
@@ -161,8 +161,8 @@ def csv_publish(spark: SparkSession, tables_dir: str, publish_time=None, out_dir
     bodies = ingest.csv_publish(T.metric_exports(spark, tables_dir),
                                 publish_time if publish_time is not None else _now())
     out = out_dir or new_work_dir(spark, "csv-publish")
-    stats.source_stats(T.metric_exports(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/counters")
-    bodies.write.mode("overwrite").parquet(f"{out}/bodies")
+    stats.source_stats(T.metric_exports(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out}/counters")
+    bodies.write.mode("errorifexists").parquet(f"{out}/bodies")
     written = spark.read.parquet(f"{out}/bodies")
     messages.write_bodies(written, f"{out}/text")
     return written
@@ -213,7 +213,7 @@ def message_encode(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Stored readings as JSON messages, also written one per line to a text folder."""
     enc = messages.message_encode(T.gpu_metrics(spark, tables_dir))
     out = out_dir or new_work_dir(spark, "message-encode")
-    enc.write.mode("overwrite").parquet(f"{out}/bodies")
+    enc.write.mode("errorifexists").parquet(f"{out}/bodies")
     written = spark.read.parquet(f"{out}/bodies")
     messages.write_bodies(written, f"{out}/text")
     return written
@@ -327,9 +327,9 @@ def telemetry_envelope(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_C
     """The response envelope of every logged lookup; the JSON form is written alongside."""
     env = lookups.telemetry_envelope(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir), cap)
     out = out_dir or new_work_dir(spark, "telemetry-envelope")
-    env.write.mode("overwrite").parquet(f"{out}/envelopes")
+    env.write.mode("errorifexists").parquet(f"{out}/envelopes")
     written = spark.read.parquet(f"{out}/envelopes")
-    lookups.envelope_json(written).write.mode("overwrite").parquet(f"{out}/json")
+    lookups.envelope_json(written).write.mode("errorifexists").parquet(f"{out}/json")
     return written
 
 
@@ -340,9 +340,9 @@ def answer_lookups(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_CAP,
     readings = T.gpu_metrics(spark, tables_dir)
     out = out_dir or new_work_dir(spark, "answer-lookups")
     env = lookups.telemetry_envelope(req, readings, cap)
-    env.write.mode("overwrite").parquet(f"{out}/envelopes")
+    env.write.mode("errorifexists").parquet(f"{out}/envelopes")
     written = spark.read.parquet(f"{out}/envelopes")
-    lookups.request_stats(written).write.mode("overwrite").parquet(f"{out}/totals")
+    lookups.request_stats(written).write.mode("errorifexists").parquet(f"{out}/totals")
     return written.select("request_id", "id", "status", "count")
 
 

@@ -76,6 +76,7 @@ class IngestTarget:
     def stage(self, classified: DataFrame, batch_id: str) -> DataFrame:
         """Write the classified batch once and return it read back (lineage cut)."""
         path = self.staging_path(batch_id)
+        # The staging folder of a batch is this pipeline's own; a replay of the batch rewrites it.
         classified.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 

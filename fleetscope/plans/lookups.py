@@ -251,6 +251,7 @@ def write_inventory(inventory: DataFrame, path: str) -> DataFrame:
     version = f"{path.rstrip('/')}/v-{_uuid.uuid4().hex[:12]}"
     inventory.write.mode("errorifexists").parquet(version)
     pointer = spark.createDataFrame([(version,)], "current string")
+    # The pointer file is this builder's own; replacing it publishes the new version.
     pointer.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/_current")
     return spark.read.parquet(version)
 

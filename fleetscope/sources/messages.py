@@ -119,4 +119,4 @@ def message_encode(readings: DataFrame) -> DataFrame:
 
 def write_bodies(bodies: DataFrame, path: str, body_col: str = "body") -> None:
     """Write one JSON body per line to a text folder."""
-    bodies.select(body_col).write.mode("overwrite").text(path)
+    bodies.select(body_col).write.mode("errorifexists").text(path)
