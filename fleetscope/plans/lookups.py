@@ -70,9 +70,17 @@ def get_telemetry(readings: DataFrame, device_id: str, start, end, cap: int = LO
     return _entries(rows)
 
 
-def gpu_exists_flag(ids: DataFrame, readings: DataFrame, id_col: str = "id") -> DataFrame:
-    """``ids`` plus ``exists``: whether any stored reading has that uuid exactly."""
-    known = readings.select(F.col("uuid").alias("_uuid")).distinct()
+def gpu_exists_flag(ids: DataFrame, readings: DataFrame, id_col: str = "id",
+                    inventory: DataFrame | None = None) -> DataFrame:
+    """``ids`` plus ``exists``: whether any stored reading has that uuid exactly.
+
+    With a current device list (``inventory``, as gpu_inventory_build writes
+    it) the probe reads that fleet-sized table instead of the readings.
+    """
+    if inventory is not None:
+        known = inventory.select(F.col("id").alias("_uuid")).distinct()
+    else:
+        known = readings.select(F.col("uuid").alias("_uuid")).distinct()
     return ids.join(known, ids[id_col] == known["_uuid"], "left") \
         .withColumn("exists", F.col("_uuid").isNotNull()).drop("_uuid")
 
@@ -102,10 +110,11 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     return out.withColumn("status", F.when(bad, F.lit(STATUS_BAD_REQUEST)).cast("int"))
 
 
-def request_status(requests: DataFrame, readings: DataFrame) -> DataFrame:
+def request_status(requests: DataFrame, readings: DataFrame,
+                   inventory: DataFrame | None = None) -> DataFrame:
     """Resolved requests with the final status: 400, 404 for an unknown uuid, else 200."""
     resolved = resolve_requests(requests)
-    flagged = gpu_exists_flag(resolved, readings)
+    flagged = gpu_exists_flag(resolved, readings, inventory=inventory)
     status = F.coalesce(
         F.col("status"),
         F.when(~F.col("exists"), F.lit(STATUS_NOT_FOUND)).otherwise(F.lit(STATUS_OK)),

@@ -88,3 +88,12 @@ def test_lookup_on_store_prunes_days(spark, small_tables, workdir):
     assert "EqualTo(uuid," in plan
     flat = L.get_telemetry(readings, device, start, end, cap=50)
     assert spark_rows(got) == spark_rows(flat)
+
+
+def test_status_from_inventory_equals_status_from_readings(spark, small_tables):
+    req = spark.read.parquet(os.path.join(small_tables, "lookup_requests.parquet"))
+    readings = spark.read.parquet(os.path.join(small_tables, "gpu_metrics.parquet"))
+    inv = L.gpu_inventory(readings)
+    a = L.request_status(req, readings)
+    b = L.request_status(req, readings, inventory=inv)
+    assert norm_rows(spark_rows(a)) == norm_rows(spark_rows(b))
