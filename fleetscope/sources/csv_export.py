@@ -75,7 +75,7 @@ def _index_column(name: str) -> str:
     return f"_idx_{name}"
 
 
-def export_files(exports: DataFrame) -> DataFrame:
+def export_files(exports: DataFrame, spread_input: bool = True) -> DataFrame:
     """One row per export file: header check, column positions and data records.
 
     Columns: file_name, producer_host, exported_at, status, missing,
@@ -87,7 +87,8 @@ def export_files(exports: DataFrame) -> DataFrame:
         F.regexp_extract(F.col("body"), r"\A(?:\r?\n)*+(" + RECORD_PATTERN + ")", 1),
         r"(?:\r?\n|\r)\z", "",
     )
-    files = spread(exports, "file_name").select(
+    source = spread(exports, "file_name") if spread_input else exports
+    files = source.select(
         "file_name", "producer_host", "exported_at", recs.alias("_recs"),
         F.nullif(first, F.lit("")).alias("_header"),
     )
@@ -139,7 +140,9 @@ def export_records(exports: DataFrame) -> DataFrame:
         "header_fields",
         *[_index_column(nm) for nm in CSV_REQUIRED],
         F.posexplode("records").alias("_pos", "raw"),
-    )
+    ).repartition("file_name", "_pos")
+    # A file's records leave the task that split it: field parsing, trimming and
+    # checks then run over all tasks, however large one file is.
     good = F.col("raw").rlike(GOOD_RECORD_PATTERN)
     withf = compute_once(exploded, {
         "record_no": (F.col("_pos") + 1).cast("long"),
@@ -167,7 +170,8 @@ def csv_scan(exports: DataFrame) -> DataFrame:
 
 def file_failures(exports: DataFrame) -> DataFrame:
     """Files that cannot be read at all, with the reason: empty or the first missing column."""
-    files = export_files(exports).filter(F.col("status") != FILE_OK)
+    # Only headers are read here, so the bodies need not be spread first.
+    files = export_files(exports, spread_input=False).filter(F.col("status") != FILE_OK)
     return files.select(
         "file_name",
         "status",
