@@ -88,6 +88,11 @@ BODIES = [
     (11, '{"timestamp":"t","metric_name":"m","uuid":"u","value":"1","labels_raw":"' + "x" * 70000 + '"}',
      "too_large"),
     (12, '{"timestamp":"t","metric_name":"m","uuid":"u","value":"1","gpu_id":true}', "bad_type"),
+    (13, '{"timestamp":"t","metric_name":"m","uuid":"u","value":"1"} x', "bad_json"),
+    (14, '{"timestamp":"t","metric_name":"m","uuid":"u","value":"1"} {"a":"b"}', "bad_json"),
+    (15, '{"timestamp":"t","metric_name":"m","uuid":"u","value":"1"}}', "bad_json"),
+    (16, '{"timestamp":"t}x","metric_name":"{m]","uuid":"u\\"}","value":"1","labels_raw":{"k":["v"]}}', "bad_type"),
+    (17, '{"timestamp":"t}x","metric_name":"{m]","uuid":"u\\"}","value":"1","extra":{"k":["v",{}]}}', None),
 ]
 
 
