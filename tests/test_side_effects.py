@@ -43,3 +43,14 @@ def test_table_create_twice_adds_nothing(spark, small_tables, workdir):
     a = jobs.table_create(spark, small_tables, root=root, name="readings_once").count()
     b = jobs.table_create(spark, small_tables, root=root, name="readings_once").count()
     assert a == b == spark.read.parquet(os.path.join(small_tables, "gpu_metrics.parquet")).count()
+
+
+def test_csv_scan_reports_failed_files(spark, small_tables, workdir):
+    from tests.test_round_trips import python_files
+
+    out = os.path.join(workdir, "scan")
+    jobs.csv_scan(spark, small_tables, out_dir=out).count()
+    got = {r.file_name: r.reason for r in spark.read.parquet(os.path.join(out, "failed_files")).collect()}
+    want = {e["file_name"]: ("empty" if status == "empty" else f"missing_column:{missing}")
+            for e, status, missing, _, _ in python_files(small_tables) if status != "ok"}
+    assert got == want and len(want) > 0
