@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,7 @@ SEQUENCE = 2048
 #: Sequences per record batch.
 BATCH = 256
 #: Words whose ids a task remembers; it starts over beyond that, which bounds its memory.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 
 
 class WordEncoder:
@@ -53,15 +54,24 @@ class WordEncoder:
         self.end = np.array([end_id], self.dtype).tobytes()
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, texts: bytes) -> None:
+        """Encode the words of a block of texts that aren't known yet, all at once."""
+        new = set(texts.split()) - self.known.keys()
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, set(texts.split())
+        new = list(new)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update(zip(new, (np.array(x.ids, self.dtype).tobytes() for x in found)))
+
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (np.array(x.ids, self.dtype).tobytes() for x in found)))
-        return b"".join(map(self.known.__getitem__, words)) + self.end
+        """Ids of a text of the block learnt last, and the end id."""
+        return b"".join(map(self.known.__getitem__, text.split())) + self.end
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer_json, end_id)
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -71,7 +81,7 @@ def id_type(vocabulary: int) -> np.dtype:
 
 def _write(folder: str, tokenizer, end_id: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value, end_id)
+        encoder = shared_encoder(tokenizer.value, end_id)
         width = encoder.dtype.itemsize
         values = pa.uint16() if width == 2 else pa.uint32()
         schema = pa.schema([("ids", pa.list_(values, length)), ("mask", pa.list_(pa.bool_(), length))])
@@ -92,6 +102,8 @@ def _write(folder: str, tokenizer, end_id: int, length: int):
                 writer = pa.ipc.new_file(sink, schema)
             docs.append(batch.column(0))
             for _, data, offsets in text_blocks(batch.column(1)):
+                # White space between texts: their last and first words would else be read as one.
+                encoder.learn(b" ".join(data[start:end].tobytes() for start, end in zip(offsets[:-1], offsets[1:])))
                 for start, end in zip(offsets[:-1], offsets[1:]):
                     ids = encoder.encode(data[start:end].tobytes())
                     sizes.append(len(ids) // width)
