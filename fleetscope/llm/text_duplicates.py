@@ -7,10 +7,10 @@ of a band share a bucket. Within buckets, links are confirmed on the full sets
 and joined into components.
 
 A bucket may hold very many similar documents, so pairs are never listed for a
-whole bucket. In each of a few rounds, every document is compared with one
-pivot of its buckets, and documents that already share a component are left
-alone. What is still apart after these rounds is then compared in full, in
-blocks, so no candidate pair between two components goes unchecked.
+whole bucket. First, every document is compared with one pivot of its buckets,
+and then with the largest component there; documents that already share a
+component are left alone. What is still apart is compared in full, in blocks, so
+no candidate pair between two components goes unchecked.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ BANDS, BAND_ROWS = 30, 5
 PIVOT_ROUNDS = 2
 #: Sets that a task holds at once on each side of a comparison.
 BLOCK_ROWS = 500
+#: Buckets beyond this size are compared as a whole, not by pairs of components.
+SMALL_BUCKET = 50
 
 _STEP = 0x9E3779B97F4A7C15
 _LOW = np.uint64(0xFFFFFFFF)
@@ -127,11 +129,13 @@ def _confirm(percent: int):
             pool, owner = np.concatenate(left["shingles"].to_list()), np.repeat(np.arange(len(left)), sizes)
             order = np.argsort(pool, kind="stable")
             pool, owner = pool[order], owner[order]
-            for doc, shingles in zip(right["doc"], right["shingles"]):
+            places = left["component"].to_numpy() if "component" in left else np.full(len(left), -1)
+            for doc, place, shingles in zip(right["doc"], right.get("component", right["doc"]), right["shingles"]):
                 start, end = np.searchsorted(pool, shingles), np.searchsorted(pool, shingles, side="right")
                 times = end - start
                 at = np.repeat(start - (np.cumsum(times) - times), times) + np.arange(times.sum())
                 shared = np.bincount(owner[at], minlength=len(left))
+                shared[places == place] = -1  # joined already
                 linked = np.flatnonzero(100 * shared >= percent * (sizes + len(shingles) - shared))
                 if len(linked):
                     found.append((doc, left["doc"].iloc[linked[0]]))
@@ -140,6 +144,17 @@ def _confirm(percent: int):
     return run
 
 
+def _mixed_buckets(entries: DataFrame, groups: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """Bucket entries with their components; and the buckets that hold several, each with its size, a pivot and its largest component."""
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    placed = entries.join(groups.join(sizes, "component"), "doc")
+    seat = F.struct(F.xxhash64("doc", F.lit(step)).alias("draw"), "doc", "component")
+    buckets = placed.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min(seat).alias("pivot"), F.max(F.struct("members", "component")).alias("largest"))
+    return placed.drop("members"), buckets.filter("low < high").drop("low", "high")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Near-duplicate groups of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -168,37 +183,45 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     wanted = texts.join(groups, texts["doc_id"] == groups["doc"], "left_semi")
     sets = tables.save(wanted.mapInArrow(_sets(words), "doc long, shingles array<long>").dropDuplicates(["doc"]), "sets")
 
-    for step in range(PIVOT_ROUNDS + 1):
-        placed = entries.join(groups, "doc")
-        seat = F.struct(F.xxhash64("doc", F.lit(step)).alias("draw"), "doc", "component")
-        mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(seat).alias("pivot"))
-                 .filter("low < high").select("bucket", "pivot"))
-        if step < PIVOT_ROUNDS:
-            pairs = (placed.join(mixed, "bucket").filter("component <> pivot.component")
-                     .groupBy("doc").agg(F.min("pivot").alias("pivot")).select("doc", F.col("pivot.doc").alias("home")))
-            pairs = tables.save(pairs, f"pairs-{step}")
-            if pairs.isEmpty():
-                break  # no bucket holds two components
-            homes = pairs.select("home").distinct().withColumn("doc", F.col("home"))
-        else:
-            apart = placed.join(mixed, "bucket").select("bucket", "component").distinct()
-            other = apart.select("bucket", F.col("component").alias("other"))
-            members = groups.groupBy("component").agg(F.count("*").alias("n"))
-            pairs = apart.join(other, "bucket").filter("component < other").select("component", "other").distinct()
-            pairs = (pairs.join(members, "component")
-                     .join(members.select(F.col("component").alias("other"), F.col("n").alias("m")), "other")
-                     .select(F.when(F.expr("n >= m"), F.col("component")).otherwise(F.col("other")).alias("home"),
-                             F.when(F.expr("n >= m"), F.col("other")).otherwise(F.col("component")).alias("component")))
-            pairs = tables.save(pairs, f"pairs-{step}")
-            homes = groups.join(pairs.select(F.col("home").alias("component")).distinct(), "component").select(F.col("component").alias("home"), "doc")
-            pairs = groups.join(pairs, "component").select("doc", "home")
-        links = compare_blocks(homes.join(sets, "doc"), pairs.join(sets, "doc"), ["home"], ("doc", "doc"), BLOCK_ROWS,
-                               _confirm(percent), "a long, b long")
+    def join_groups(links: DataFrame, step: int) -> DataFrame:
         links = tables.save(links, f"links-{step}")
         known = groups.filter("doc <> component").select(F.col("doc").alias("a"), F.col("component").alias("b"))
-        joined = components(known.unionByName(links), tables)
-        groups = tables.save(groups.select("doc").join(joined.withColumnRenamed("id", "doc"), "doc", "left")
-                             .select("doc", F.coalesce("component", "doc").alias("component")), f"groups-{step}")
+        joined = components(known.unionByName(links), tables).withColumnRenamed("id", "doc")
+        return tables.save(groups.select("doc").join(joined, "doc", "left")
+                           .select("doc", F.coalesce("component", "doc").alias("component")), f"groups-{step}")
+
+    def compare(homes: DataFrame, visitors: DataFrame, key: str) -> DataFrame:
+        return compare_blocks(homes.join(sets, "doc"), visitors.join(sets, "doc"), [key], ("doc", "doc"), BLOCK_ROWS,
+                              _confirm(percent), "a long, b long")
+
+    for step in range(PIVOT_ROUNDS + 1):
+        placed, mixed = _mixed_buckets(entries, groups, step)
+        apart = placed.join(mixed, "bucket")
+        if step < PIVOT_ROUNDS:  # one document of the bucket
+            chosen = apart.filter("component <> pivot.component").groupBy("doc").agg(F.min("pivot").alias("pivot"))
+            chosen = chosen.select("doc", F.col("pivot.doc").alias("home"))
+        else:  # all documents of the bucket's largest component
+            chosen = apart.filter("component <> largest.component").groupBy("doc").agg(F.max("largest").alias("largest"))
+            chosen = chosen.select("doc", F.col("largest.component").alias("home"))
+        chosen = tables.save(chosen, f"chosen-{step}")
+        if chosen.isEmpty():
+            break  # no bucket holds two components
+        homes = chosen.select("home").distinct()
+        members = groups.select("doc", (F.col("doc") if step < PIVOT_ROUNDS else F.col("component")).alias("home"))
+        groups = join_groups(compare(members.join(homes, "home"), chosen, "home"), step)
+    else:
+        placed, mixed = _mixed_buckets(entries, groups, step)
+        apart = tables.save(placed.join(mixed, "bucket").select("bucket", "doc", "component", "n", "largest"), "apart")
+        # Small buckets: every pair of components once, however many buckets they share.
+        small = apart.filter(F.col("n") <= SMALL_BUCKET).select("bucket", "component").distinct()
+        pairs = small.join(small.toDF("bucket", "home"), "bucket").filter("home < component").select("home", "component").distinct()
+        pairs = tables.save(pairs, "pairs")
+        homes = groups.withColumnRenamed("component", "home").join(pairs.select("home").distinct(), "home")
+        links = compare(homes, groups.join(pairs, "component").select("doc", "home"), "home")
+        # Large ones: all that is outside the largest component against the whole bucket, in blocks.
+        large = apart.filter(F.col("n") > SMALL_BUCKET)
+        more = compare(large.select("bucket", "doc", "component"), large.filter("component <> largest.component").select("bucket", "doc", "component"), "bucket")
+        groups = join_groups(links.unionByName(more), step + 1)
     tables.drop("sets", "entries")
 
     classes = classes.join(groups, "doc", "left").select("set_a", "set_b", F.coalesce("component", "doc").alias("component"))
