@@ -17,13 +17,13 @@ RFC3339_PATTERN = (
     r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
     r"T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     r"(\.[0-9]{1,9})?"
-    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$"
+    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
 # Float text Go's strconv.ParseFloat reads: decimal with optional exponent,
 # hexadecimal mantissa with a binary exponent, and the special words.
-DECIMAL_FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-HEX_FLOAT_PATTERN = r"^[+-]?0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+$"
+DECIMAL_FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+HEX_FLOAT_PATTERN = r"^[+-]?0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+\z"
 POSITIVE_INFINITY_WORDS = ["inf", "+inf", "infinity", "+infinity"]
 NEGATIVE_INFINITY_WORDS = ["-inf", "-infinity"]
 NAN_WORDS = ["nan"]
@@ -42,10 +42,12 @@ def parse_rfc3339(col: Column | str) -> Column:
     """RFC 3339 text to a UTC timestamp, truncated to microseconds; else null."""
     s = _c(col)
     fraction = F.rpad(F.substring(F.regexp_extract(s, r"\.([0-9]{1,9})", 1), 1, 6), 6, "0")
-    zone = F.regexp_extract(s, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
-    normalized = F.concat(F.substring(s, 1, 19), F.lit("."), fraction, zone)
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    return F.when(s.rlike(RFC3339_PATTERN), parsed)
+    # Zones reach 23:59 from UTC, further than Spark's own parser goes, so the offset is taken off by hand.
+    local = F.try_to_timestamp(F.concat(F.substring(s, 1, 19), F.lit("."), fraction, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    zone = F.when(s.endswith("Z"), F.lit("+00:00")).otherwise(F.right(s, F.lit(6)))
+    minutes = F.substring(zone, 2, 2).try_cast("bigint") * 60 + F.substring(zone, 5, 2).try_cast("bigint")
+    offset = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(s.rlike(RFC3339_PATTERN), F.timestamp_micros(F.unix_micros(local) - offset * 60_000_000))
 
 
 def is_strict_float(col: Column | str) -> Column:
@@ -101,20 +103,13 @@ def shortest_double_text(col: Column | str) -> Column:
 
     NaN is ``NaN`` and the infinities are ``+Inf`` and ``-Inf``, as Go's
     ``FormatFloat(v, 'g', -1, 64)`` writes them. Finite values use Spark's
-    own shortest round-trip form, with exponents rewritten in Go's style.
+    own text, or the shortest exponent form where that text has an exponent.
     """
     v = _c(col)
     text = v.cast("string")
-    # Spark writes 1.0E10 / 1.5E-7; Go writes 1e+10 / 1.5e-07.
-    mantissa = F.regexp_extract(text, r"^(-?[0-9.]+)E(-?)([0-9]+)$", 1)
-    exp_sign = F.regexp_extract(text, r"^(-?[0-9.]+)E(-?)([0-9]+)$", 2)
-    exp_digits = F.regexp_extract(text, r"^(-?[0-9.]+)E(-?)([0-9]+)$", 3)
-    exp_text = F.concat(
-        F.regexp_replace(mantissa, r"\.0$", ""),
-        F.lit("e"),
-        F.when(exp_sign == "-", F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(exp_digits, 2, "0"),
-    )
+    # The fewest digits that read back; Java's own text is sometimes longer.
+    written = [F.format_string(f"%.{digits}e", v) for digits in range(17)]
+    exp_text = F.coalesce(*[F.when(w.try_cast("double") == v, w) for w in written])
     plain = F.regexp_replace(text, r"\.0$", "")
     return (
         F.when(F.isnan(v), F.lit("NaN"))

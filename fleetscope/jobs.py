@@ -13,6 +13,8 @@ days its readings span.
 
 from __future__ import annotations
 
+import zlib
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,13 +134,14 @@ def assign_message_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str, root: str | None = None,
-                       batch_id: str = "quarantine-0") -> DataFrame:
+                       batch_id: str | None = None) -> DataFrame:
     """Every export record that cannot be stored, with stage and reason.
 
     The rejects, with raw text, go to the ``rejects`` table under ``root``,
     replacing that batch's partition, so a replay adds each record once.
     """
     exports = T.metric_exports(spark, tables_dir)
+    batch_id = batch_id or ingest.input_id("quarantine", exports)
     target = ingest.IngestTarget(spark, root or new_work_dir(spark, "quarantine"))
     rows = A.export_rejects(exports).withColumn("source", F.lit("csv"))
     target.write_rejects(rows, batch_id)
@@ -158,21 +161,29 @@ def source_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_publish(spark: SparkSession, tables_dir: str, publish_time=None, out_dir: str | None = None) -> DataFrame:
     """Publish bodies for every export file, written as a text folder, one JSON object per line."""
-    bodies = ingest.csv_publish(T.metric_exports(spark, tables_dir),
-                                publish_time if publish_time is not None else _now())
+    publish_time = publish_time if publish_time is not None else _now()
+    bodies = ingest.csv_publish(T.metric_exports(spark, tables_dir), publish_time)
     out = out_dir or new_work_dir(spark, "csv-publish")
-    stats.source_stats(T.metric_exports(spark, tables_dir)).write.mode("errorifexists").parquet(f"{out}/counters")
+    stats.source_stats(T.metric_exports(spark, tables_dir), publish_time=publish_time).write.mode("errorifexists").parquet(f"{out}/counters")
     bodies.write.mode("errorifexists").parquet(f"{out}/bodies")
     written = spark.read.parquet(f"{out}/bodies")
     messages.write_bodies(written, f"{out}/text")
     return written
 
 
-def csv_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Load every export file into a store based on gpu_metrics; return the stored rows."""
+def csv_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
+               time_mode: str = A.TIME_SOURCE, ingest_time=None) -> DataFrame:
+    """Load every export file into a store based on gpu_metrics; return the stored rows.
+
+    With ``time_mode`` ``A.TIME_INGEST``, records are stored under ``ingest_time``
+    (now, by default) instead of their own time.
+    """
+    if time_mode == A.TIME_INGEST and ingest_time is None:
+        ingest_time = _now()
     target = ingest.IngestTarget(spark, root or new_work_dir(spark, "csv-ingest"),
                                  [T.table_path(tables_dir, "gpu_metrics")])
-    return ingest.ingest_exports(target, T.metric_exports(spark, tables_dir), "csv-0")
+    exports = T.metric_exports(spark, tables_dir)
+    return ingest.ingest_exports(target, exports, ingest.input_id("csv", exports), time_mode=time_mode, ingest_time=ingest_time)
 
 
 # -- publish bodies -------------------------------------------------------------
@@ -195,7 +206,8 @@ def message_ingest(spark: SparkSession, tables_dir: str, root: str | None = None
     """Admit, land, convert and store publish bodies; return the stored rows."""
     target = ingest.IngestTarget(spark, root or new_work_dir(spark, "message-ingest"),
                                  [T.table_path(tables_dir, "gpu_metrics")])
-    return ingest.ingest_arrivals(target, T.queue_messages(spark, tables_dir), "queue-0")
+    arrivals = T.queue_messages(spark, tables_dir)
+    return ingest.ingest_arrivals(target, arrivals, ingest.input_id("queue", arrivals))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, lag_seconds: float = LATE_LAG_SECONDS) -> DataFrame:
@@ -239,15 +251,16 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, root: str | None = No
     """Append convertible deliveries whose key gpu_metrics lacks; return the appended rows."""
     store = ReadingStore(spark, root or new_work_dir(spark, "insert-if-absent"),
                          [T.table_path(tables_dir, "gpu_metrics")])
-    cand = A.delivery_candidates(T.consume_responses(spark, tables_dir))
-    return store.insert_if_absent(cand, ["poll_id", "position"], "deliveries-0")
+    responses = T.consume_responses(spark, tables_dir)
+    return store.insert_if_absent(A.delivery_candidates(responses), ["poll_id", "position"], ingest.input_id("deliveries", responses))
 
 
 def delivery_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Collector job over every consume response; return the stored rows."""
     target = ingest.IngestTarget(spark, root or new_work_dir(spark, "delivery-ingest"),
                                  [T.table_path(tables_dir, "gpu_metrics")])
-    return ingest.ingest_deliveries(target, T.consume_responses(spark, tables_dir), "delivery-0")
+    responses = T.consume_responses(spark, tables_dir)
+    return ingest.ingest_deliveries(target, responses, ingest.input_id("delivery", responses))
 
 
 def ordered_batch_replay(spark: SparkSession, tables_dir: str, poll_groups: int = 4,
@@ -287,8 +300,9 @@ def unified_ingest(spark: SparkSession, tables_dir: str, root: str | None = None
     """Load all three arrival paths under one earliest-arrival rule; return the stored rows."""
     target = ingest.IngestTarget(spark, root or new_work_dir(spark, "unified-ingest"),
                                  [T.table_path(tables_dir, "gpu_metrics")])
-    return ingest.ingest_all(target, T.metric_exports(spark, tables_dir), T.queue_messages(spark, tables_dir),
-                             T.consume_responses(spark, tables_dir), "all-0")
+    inputs = [T.metric_exports(spark, tables_dir), T.queue_messages(spark, tables_dir), T.consume_responses(spark, tables_dir)]
+    batch_id = "-".join(ingest.input_id(name, rows) for name, rows in zip(("csv", "queue", "delivery"), inputs))
+    return ingest.ingest_all(target, *inputs, batch_id)
 
 
 # -- stored readings and lookups ------------------------------------------------------
@@ -398,16 +412,23 @@ def jdbc_io(spark: SparkSession, tables_dir: str, url: str | None = None) -> Dat
 
 
 def table_create(spark: SparkSession, tables_dir: str, root: str | None = None,
-                 name: str = "gpu_metrics_store") -> DataFrame:
+                 name: str | None = None) -> DataFrame:
     """Create the readings table (idempotently) and load gpu_metrics into it; return it.
 
     The table is registered in the catalog, partitioned by day and laid out
     for lookups by device and time; the load is an insert-if-absent, so
-    running it again adds nothing.
+    running it again adds nothing. Each tables folder has a table of its own,
+    unless ``name`` is given. A table that exists keeps its location.
     """
     from fleetscope.operators.store import create_table
 
+    name = name or f"gpu_metrics_{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
     location = root or new_work_dir(spark, "table-create")
+    if spark.catalog.tableExists(name):
+        known = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()["data_type"]
+        if root is not None and not known.rstrip("/").endswith(root.split(":", 1)[-1].rstrip("/")):
+            raise ValueError(f"table {name} lies in {known}, not in {root}")
+        location = known
     create_table(spark, name, location)
     store = ReadingStore(spark, location)
     readings = T.gpu_metrics(spark, tables_dir).withColumn("_pos", F.monotonically_increasing_id())

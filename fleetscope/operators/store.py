@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators.dedup import first_wins
 from fleetscope.schema import KEY, STORED_COLUMNS, STORED_SCHEMA
-from fleetscope.session import configure
+from fleetscope.session import configure, materialize
 
 from pyspark.sql import types as _T
 
@@ -39,17 +39,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A parquet table that may not exist yet, or may hold no file because nothing was written to it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored_columns(df: DataFrame) -> DataFrame:
     """Project to the ten stored columns with their stored types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_SCHEMA.fields])
 
 
-def day_filter(start, end) -> F.Column:
-    """Predicate on ``ts_date`` that keeps the days a [start, end] window touches."""
-    return F.col(PARTITION_COLUMN).between(F.to_date(F.lit(start).cast("timestamp")),
-                                           F.to_date(F.lit(end).cast("timestamp")))
-
-
 def within_time_of(readings: DataFrame, keys: DataFrame, ts_col: str = "ts") -> DataFrame:
     """``readings`` narrowed to the time range (and days) that ``keys`` covers.
 
@@ -101,14 +102,13 @@ class ReadingStore:
         self.create()
         return self.spark.read.schema(self._file_schema()).parquet(self.root)
 
-    def read(self, days: Sequence | None = None, ts_range: tuple | None = None) -> DataFrame:
-        """All stored rows, the ten columns. ``days``/``ts_range`` narrow the scan."""
+    def read(self, ts_range: tuple | None = None) -> DataFrame:
+        """All stored rows, the ten columns. ``ts_range`` narrows the scan, and the days it reads."""
         parts = []
         app = self.appended()
-        if days is not None:
-            app = app.filter(F.col(PARTITION_COLUMN).isin(list(days)))
         if ts_range is not None:
-            app = app.filter(F.col("ts").between(F.lit(ts_range[0]), F.lit(ts_range[1])))
+            first, last = F.lit(ts_range[0]).cast("timestamp"), F.lit(ts_range[1]).cast("timestamp")
+            app = app.filter(F.col("ts").between(first, last) & F.col(PARTITION_COLUMN).between(F.to_date(first), F.to_date(last)))
         parts.append(stored_columns(app))
         for p in self.base_paths:
             base = self.spark.read.parquet(p)
@@ -120,11 +120,6 @@ class ReadingStore:
             out = out.unionByName(p)
         return out
 
-    def batch_rows(self, batch_id: str) -> DataFrame:
-        """The rows one batch appended, with the extra columns."""
-        rows = self.appended().filter(F.col(BATCH_COLUMN) == batch_id)
-        return rows.select(*STORED_COLUMNS, *[n for n, _ in self.extra])
-
     # -- writing ------------------------------------------------------------
     def new_rows(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
         """Candidates reduced to the first arrival per key whose key is not stored.
@@ -135,13 +130,10 @@ class ReadingStore:
         """
         firsts = first_wins(candidates, order)
         # Same keys, same bounds; the candidates are usually a staged table, cheap to scan.
-        bounds = candidates.agg(
-            F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-            F.collect_set(F.to_date("ts")).alias("days"),
-        ).first()
+        bounds = candidates.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
             return firsts.limit(0)
-        stored = self.read(days=bounds["days"], ts_range=(bounds["lo"], bounds["hi"])).select(*KEY)
+        stored = self.read(ts_range=(bounds["lo"], bounds["hi"])).select(*KEY)
         return firsts.join(stored, KEY, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
@@ -155,16 +147,18 @@ class ReadingStore:
         out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.root)
 
     def insert_if_absent(self, candidates: DataFrame, order: Sequence[str], batch_id: str) -> DataFrame:
-        """Append the first arrival of every key the store lacks; return the appended rows.
+        """Append the first arrival of every key the store lacks; return the rows this call appended.
 
-        A batch id that is already in the store appends nothing again, so a
-        replay of a committed batch is a no-op; an uncommitted one is redone.
+        Keys that are stored already are left out whatever batch stored them, so a
+        replay completes a batch that was committed in part, and changes nothing
+        else. The new rows are written once beside the store; the append and
+        the result both read that copy.
         """
         self.create()
-        if self.appended().filter(F.col(BATCH_COLUMN) == batch_id).limit(1).count() == 0:
-            new = self.new_rows(candidates, order)
-            self.append(new, batch_id)
-        return self.batch_rows(batch_id)
+        new = self.new_rows(candidates, order).select(*STORED_COLUMNS, *[n for n, _ in self.extra])
+        new = materialize(new, "appended")
+        self.append(new, batch_id)
+        return new
 
 
 def create_table(spark: SparkSession, name: str, location: str) -> None:

@@ -79,9 +79,12 @@ def late_arrivals(arrivals: DataFrame, readings: DataFrame, lag_seconds: float =
 
 
 def approx_gpu_count(readings: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Per (model_name, metric_name): estimated distinct uuids and the exact reading count."""
+    """Per (model_name, metric_name): estimated distinct uuids and the exact reading count.
+
+    Sketches skip empty strings, hence the prefix.
+    """
     return readings.groupBy("model_name", "metric_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("uuid"), lg_k)).alias("gpus"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col("uuid")), lg_k)).alias("gpus"),
         F.count(F.lit(1)).alias("readings"),
     )
 

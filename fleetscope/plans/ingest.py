@@ -20,12 +20,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators.store import ReadingStore, path_exists
+from fleetscope.operators.store import ReadingStore, read_written
 from fleetscope.plans import arrivals as A
 from fleetscope.schema import BREAKER_LIMIT, STORED_COLUMNS
 from fleetscope.session import configure
 
 
+REJECTS_SCHEMA = ("source string, file_name string, record_no bigint, arrival_id bigint, message_id string, "
+                  "raw string, stage string, reason string, ingested_at timestamp, batch_id string")
+BATCHES_SCHEMA = ("batch_id string, attempt int, source string, read bigint, rejected bigint, "
+                  "duplicates bigint, stored bigint, success boolean, finished_at timestamp")
+
+
+def input_id(source: str, rows: DataFrame) -> str:
+    """A batch id that the input's rows decide: equal for a replay, another for other input."""
+    total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{source}-{total[0]}-{int(total[1] or 0) % (1 << 64):016x}"
+
+
 @dataclass
 class IngestTarget:
     """The folders one ingest pipeline writes under ``root``."""
@@ -55,22 +67,15 @@ class IngestTarget:
         return f"{self.root}/_staging/batch_id={batch_id}"
 
     def rejects(self) -> DataFrame:
-        if not path_exists(self.spark, self.rejects_path):
-            return self.spark.createDataFrame(
-                [], "source string, file_name string, record_no bigint, arrival_id bigint, "
-                    "message_id string, raw string, stage string, reason string, "
-                    "ingested_at timestamp, batch_id string")
-        return self.spark.read.parquet(self.rejects_path)
+        return read_written(self.spark, self.rejects_path, REJECTS_SCHEMA)
 
     def batches(self) -> DataFrame:
-        if not path_exists(self.spark, self.batches_path):
-            return self.spark.createDataFrame(
-                [], "batch_id string, attempt int, source string, read bigint, rejected bigint, "
-                    "duplicates bigint, stored bigint, success boolean, finished_at timestamp")
-        return self.spark.read.parquet(self.batches_path)
+        return read_written(self.spark, self.batches_path, BATCHES_SCHEMA)
 
     def messages(self) -> DataFrame:
-        return self.spark.read.parquet(self.messages_path)
+        fields = ", ".join(f"{f} string" for f in A.message_fields())
+        names = f"arrival_id bigint, message_id string, {fields}, ingested_at timestamp, batch_id string"
+        return read_written(self.spark, self.messages_path, names)
 
     # -- shared steps -----------------------------------------------------
     def stage(self, classified: DataFrame, batch_id: str) -> DataFrame:
@@ -78,7 +83,7 @@ class IngestTarget:
         path = self.staging_path(batch_id)
         # The staging folder of a batch is this pipeline's own; a replay of the batch rewrites it.
         classified.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(classified.schema).parquet(path)
 
     def write_rejects(self, rejects: DataFrame, batch_id: str) -> None:
         cols = {
@@ -196,7 +201,7 @@ def replay_polls(target: IngestTarget, responses: DataFrame, poll_groups: int =
     """
     polls = responses.select("poll_id")
     if poll_groups <= 1:
-        ingest_deliveries(target, responses, "replay-0")
+        ingest_deliveries(target, responses, input_id("replay", responses))
     else:
         bounds = polls.agg(F.percentile_approx("poll_id", [i / poll_groups for i in range(1, poll_groups)])
                            .alias("q")).first()["q"]
@@ -208,7 +213,7 @@ def replay_polls(target: IngestTarget, responses: DataFrame, poll_groups: int =
                 part = part.filter(F.col("poll_id") > lo)
             if hi is not None:
                 part = part.filter(F.col("poll_id") <= hi)
-            ingest_deliveries(target, part, f"replay-{i}")
+            ingest_deliveries(target, part, input_id("replay", part))
     return target.store.read().select(*STORED_COLUMNS)
 
 

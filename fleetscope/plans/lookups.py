@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.parse import parse_rfc3339
+from fleetscope.functions.parse import format_rfc3339, parse_rfc3339
 from fleetscope.schema import ENTRY_COLUMNS, LOOKUP_CAP
 from fleetscope.session import materialize
 
@@ -208,7 +208,8 @@ def telemetry_envelope(requests: DataFrame, readings: DataFrame, cap: int = LOOK
 
 def envelope_json(envelopes: DataFrame) -> DataFrame:
     """The envelope as the API's JSON text ``{id, count, data}``, with request_id and status."""
-    body = F.to_json(F.struct(F.col("id"), F.col("count"), F.col("data")))
+    data = F.transform("data", lambda e: e.withField("timestamp", format_rfc3339(e["timestamp"])))
+    body = F.to_json(F.struct(F.col("id"), F.col("count"), data.alias("data")))
     return envelopes.select("request_id", "status", body.alias("json"))
 
 

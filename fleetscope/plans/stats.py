@@ -38,14 +38,18 @@ def _readable_files(exports: DataFrame) -> DataFrame:
     return export_files(exports).filter(F.col("status") == FILE_OK).select("file_name")
 
 
-def source_stats(exports: DataFrame, limit: int = BREAKER_LIMIT) -> DataFrame:
+def source_stats(exports: DataFrame, limit: int = BREAKER_LIMIT, publish_time=None) -> DataFrame:
     """The producer's counters per readable file.
 
+    With ``publish_time``, records are judged as when they are published under
+    that time, so their own timestamps don't matter.
+
     rows_sent_total counts good records before the cut; errors_total counts
     bad records up to and including the cut. The last-sent and last-read
     times are when this job handled the file (epoch seconds), 0.0 for never.
     """
-    rows = A.export_rows(exports, limit=limit)
+    times = {} if publish_time is None else {"time_mode": A.TIME_INGEST, "ingest_time": publish_time}
+    rows = A.export_rows(exports, limit=limit, **times)
     upto = F.col("cut").isNull() | (F.col("record_no") <= F.col("cut"))
     per_file = rows.groupBy("file_name").agg(
         F.count_if(~F.col("bad") & ~F.col("after_cut")).alias("rows_sent_total"),
@@ -218,9 +222,11 @@ def alerts_from_partials(partials: DataFrame) -> DataFrame:
                 "stalled boolean, blocked_on_output boolean")
     first_boundary = F.when(F.date_trunc("minute", F.col("first")) == F.col("first"), F.col("first")) \
         .otherwise(F.date_trunc("minute", F.col("first")) + F.expr("INTERVAL 1 MINUTE"))
-    grid = firsts.select("producer", F.explode(F.sequence(
-        first_boundary, F.date_trunc("minute", F.lit(last).cast("timestamp")), F.expr("INTERVAL 1 MINUTE"),
-    )).alias("minute"))
+    last_boundary = F.date_trunc("minute", F.lit(last).cast("timestamp"))
+    # A producer first seen after the last whole minute has no state yet.
+    grid = firsts.select("producer", F.explode(F.when(first_boundary <= last_boundary, F.sequence(
+        first_boundary, last_boundary, F.expr("INTERVAL 1 MINUTE"),
+    ))).alias("minute"))
     g = grid.join(p.drop("_first"), ["producer", "minute"], "left")
     w = Window.partitionBy("producer").orderBy("minute") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

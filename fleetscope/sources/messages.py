@@ -44,19 +44,19 @@ def decode_fields(body: Column) -> dict[str, Column]:
     """
     variant = F.try_parse_json(body)
     stripped = F.trim(body, F.lit(_JSON_SPACE))
-    # Spark's parsers stop after the first complete value. With string contents
-    # removed, one valid object has balanced brackets and never has anything but
-    # ',', '}' or ']' after a closing bracket; text after the object breaks one of these.
-    bare = F.regexp_replace(stripped, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
-    balanced = F.length(F.regexp_replace(bare, r"[^{\[]", "")) == F.length(F.regexp_replace(bare, r"[^}\]]", ""))
-    nothing_after = ~bare.rlike(r"[}\]][ \t\n\r]*[^ \t\n\r,}\]]")
+    # Spark's parser stops after the first complete value. What follows that value
+    # can't fit both as the rest of an array and as the rest of an object, except
+    # for nothing at all.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
     is_object = (
         variant.isNotNull()
         & F.schema_of_variant(variant).startswith("OBJECT")
         & stripped.startswith("{")
         & stripped.endswith("}")
-        & balanced
-        & nothing_after
+        & listed.isNotNull()
+        & F.try_variant_get(listed, "$[1]", "variant").isNull()
+        & nested.isNotNull()
     )
     known = F.array(*[F.lit(f) for f in MESSAGE_FIELDS])
     typed = F.map_entries(F.try_variant_get(variant, "$", "map<string,variant>"))
