@@ -155,36 +155,34 @@ def open_tokens(path: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(inner) if local else store.open_input_file(inner))
 
 
-def token_slices(reader: pa.ipc.RecordBatchFileReader, start: int, count: int, length: int = SEQUENCE) -> Iterator[np.ndarray]:
+def token_slices(reader: pa.ipc.RecordBatchFileReader, start: int, count: int) -> Iterator[np.ndarray]:
     """Views of ``count`` ids from ``start`` on, one per record batch they touch."""
+    held = len(reader.get_batch(0)) * reader.schema.field("ids").type.list_size  # all batches but the last are alike
     while count > 0:
-        number, skip = divmod(start, BATCH * length)
+        number, skip = divmod(start, held)
         ids = reader.get_batch(number).column(0).flatten().to_numpy(zero_copy_only=True)[skip:skip + count]
         yield ids
         start, count = start + len(ids), count - len(ids)
 
 
-def _read(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, first in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                store, inner = pa.fs.FileSystem.from_uri(f"{path}.index.arrow")
-                with store.open_input_file(inner) as source:
-                    index = pa.ipc.open_file(source).read_all().combine_chunks()
-                reader, sums = open_tokens(path), []
-                for start, count in zip(index["start"].to_pylist(), index["n_tokens"].to_pylist()):
-                    total = 0
-                    for ids in token_slices(reader, start, count, length):
-                        total = zlib.crc32(ids.astype("<u4").tobytes(), total)
-                    sums.append(total)
-                starts = index["start"].to_numpy() + first
-                yield from pa.table({"doc_id": index["doc_id"], "start": starts, "n_tokens": index["n_tokens"],
-                                     "ids_crc32": pa.array(sums, pa.int64())}).to_batches(max_chunksize=10_000)
-
-    return run
-
-
-def read_documents(files: DataFrame, length: int = SEQUENCE) -> DataFrame:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, first in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            store, inner = pa.fs.FileSystem.from_uri(f"{path}.index.arrow")
+            with store.open_input_file(inner) as source:
+                index = pa.ipc.open_file(source).read_all().combine_chunks()
+            reader, sums = open_tokens(path), []
+            for start, count in zip(index["start"].to_pylist(), index["n_tokens"].to_pylist()):
+                total = 0
+                for ids in token_slices(reader, start, count):
+                    total = zlib.crc32(ids.astype("<u4").tobytes(), total)
+                sums.append(total)
+            starts = index["start"].to_numpy() + first
+            yield from pa.table({"doc_id": index["doc_id"], "start": starts, "n_tokens": index["n_tokens"],
+                                 "ids_crc32": pa.array(sums, pa.int64())}).to_batches(max_chunksize=10_000)
+
+
+def read_documents(files: DataFrame) -> DataFrame:
     """Every document of the files that ``write_token_files`` returned, read back from them.
 
     Returns doc_id, start (ids of all documents before it), n_tokens (with the end
@@ -193,11 +191,11 @@ def read_documents(files: DataFrame, length: int = SEQUENCE) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"), "part")
     return (placed.repartition(F.col("part")).select("path", "first")
-            .mapInArrow(_read(length), "doc_id long, start long, n_tokens long, ids_crc32 long"))
+            .mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
 def encode_corpus(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length: int = SEQUENCE) -> DataFrame:
     """Write the token files of ``docs`` in the session's shared work folder and list their documents."""
     tables = WorkTables(docs.sparkSession, "token-files")
     files = tables.save(write_token_files(docs, tokenizer_path, f"{tables.folder}/ids", end_id, length), "files")
-    return read_documents(files, length)
+    return read_documents(files)
