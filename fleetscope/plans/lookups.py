@@ -14,9 +14,9 @@ would otherwise pull all of that device's rows before the cap):
    count: readings per (device, time bucket), a running sum over a device's
    buckets, and a row number inside each bucket, so no task holds a whole
    device;
-3. each request's window becomes a rank range (lo, hi]: rows before its start
-   and rows up to its end, each counted as whole buckets plus the rows of one
-   boundary bucket;
+3. the bounds of the requests' windows stand on the same time line, so the same
+   count gives each window its rank range (lo, hi]: the rows before its start and
+   the rows up to its end. Requests are never joined with readings for this;
 4. the count is ``min(hi - lo, cap)``, and the rows are fetched by an
    equi-join on (device, rank) for ranks lo+1 .. lo+cap, so at most ``cap``
    rows per request are ever produced, and a hot device's rows are spread by
@@ -125,6 +125,9 @@ def request_status(requests: DataFrame, readings: DataFrame,
 # Width of the time buckets the two-level rank counts in.
 RANK_BUCKET_SECONDS = 3600
 
+# Order of what shares an instant on a device's time line.
+_START, _READING, _END = 0, 1, 2
+
 
 def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
@@ -143,33 +146,28 @@ def rank_ranges(statuses: DataFrame, readings: DataFrame, bucket_seconds: int =
     spans = ok.groupBy("id").agg(F.min("start").alias("_lo"), F.max("end").alias("_hi"))
     r = readings.select("uuid", "ts", "metric_name", "value", "hostname", "gpu_id", "model_name")
     inside = r.join(spans, (r["uuid"] == spans["id"]) & r["ts"].between(spans["_lo"], spans["_hi"]),
-                    "left_semi").withColumn("_b", _bucket(F.col("ts"), bucket_seconds))
-    counts = inside.groupBy("uuid", "_b").agg(F.count(F.lit(1)).alias("_n"))
+                    "left_semi").withColumn("_place", F.lit(_READING))
+    # A window's start stands before the readings of its instant, its end after them.
+    bounds = ok.select("request_id", F.col("id").alias("uuid"), F.inline(F.array(
+        F.struct(F.col("start").alias("ts"), F.lit(_START).alias("_place")),
+        F.struct(F.col("end").alias("ts"), F.lit(_END).alias("_place")))))
+    line = inside.unionByName(bounds, allowMissingColumns=True) \
+        .withColumn("_b", _bucket(F.col("ts"), bucket_seconds))
+
+    is_reading = (F.col("_place") == _READING).cast("long")
+    counts = line.groupBy("uuid", "_b").agg(F.sum(is_reading).alias("_n"))
     earlier = Window.partitionBy("uuid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    within = Window.partitionBy("uuid", "_b").orderBy(*[F.col(c).asc() for c in ENTRY_ORDER])
-    ranked = materialize(inside.join(offsets.select("uuid", "_b", "_before"), ["uuid", "_b"])
-                         .withColumn("device_rank", F.col("_before") + F.row_number().over(within))
-                         .drop("_before"), "lookup-ranked")
-    counts = ranked.groupBy("uuid", "_b").agg(F.count(F.lit(1)).alias("_n"))
-
-    def rows_before(bound: str, inclusive: bool) -> DataFrame:
-        req = ok.select("request_id", "id", F.col(bound).alias("_t"),
-                        _bucket(F.col(bound), bucket_seconds).alias("_bt"))
-        whole = req.join(counts, (req["id"] == counts["uuid"]) & (counts["_b"] < req["_bt"])) \
-            .groupBy("request_id").agg(F.sum("_n").alias("_whole"))
-        edge_cond = (req["id"] == ranked["uuid"]) & (ranked["_b"] == req["_bt"]) & (
-            ranked["ts"] <= req["_t"] if inclusive else ranked["ts"] < req["_t"])
-        edge = req.join(ranked.select("uuid", "_b", "ts"), edge_cond) \
-            .groupBy("request_id").agg(F.count(F.lit(1)).alias("_edge"))
-        out = req.select("request_id").join(whole, "request_id", "left").join(edge, "request_id", "left")
-        return out.select("request_id", (F.coalesce(F.col("_whole"), F.lit(0))
-                                         + F.coalesce(F.col("_edge"), F.lit(0))).alias(bound))
-
-    ranges = ok.select("request_id", "id") \
-        .join(rows_before("start", False).withColumnRenamed("start", "lo"), "request_id") \
-        .join(rows_before("end", True).withColumnRenamed("end", "hi"), "request_id")
-    return ranges, ranked.drop("_b")
+    offsets = counts.select("uuid", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy("uuid", "_b").orderBy("ts", "_place", *ENTRY_ORDER[1:]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = materialize(line.join(offsets, ["uuid", "_b"])
+                         .withColumn("device_rank", F.col("_before") + F.sum(is_reading).over(so_far))
+                         .drop("_before", "_b"), "lookup-ranked")
+
+    ranges = ranked.filter(F.col("_place") != _READING).groupBy("request_id", F.col("uuid").alias("id")).agg(
+        F.max(F.when(F.col("_place") == _START, F.col("device_rank"))).alias("lo"),
+        F.max(F.when(F.col("_place") == _END, F.col("device_rank"))).alias("hi"))
+    return ranges, ranked.filter(F.col("_place") == _READING).drop("_place", "request_id")
 
 
 def telemetry_batch(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP,
@@ -190,7 +188,7 @@ def telemetry_batch(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_
 
 def telemetry_envelope(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP) -> DataFrame:
     """One envelope per request: request_id, id, status, count, data (never null)."""
-    st = request_status(requests, readings)
+    st = materialize(request_status(requests, readings), "lookup-statuses")
     rows = telemetry_batch(requests, readings, cap, statuses=st)
     entry = F.struct(*[F.col(c) for c in ENTRY_COLUMNS])
     grouped = rows.groupBy("request_id").agg(
@@ -216,7 +214,7 @@ def envelope_json(envelopes: DataFrame) -> DataFrame:
 def answer_lookups(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP,
                    bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
     """Status and capped count of every request: request_id, id, status, count."""
-    st = request_status(requests, readings)
+    st = materialize(request_status(requests, readings), "lookup-statuses")
     ranges, _ = rank_ranges(st, readings, bucket_seconds)
     out = st.join(ranges.select("request_id", (F.col("hi") - F.col("lo")).alias("_n")), "request_id", "left")
     count = F.when(F.col("status") == STATUS_OK,

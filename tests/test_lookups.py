@@ -37,6 +37,19 @@ def test_batch_matches_brute_force(spark, small_tables, cap, bucket):
         assert counts[r.request_id] == expected
 
 
+def test_thousands_of_requests_for_one_device(spark):
+    readings = spark.range(3000).select(
+        F.timestamp_seconds(F.floor(F.col("id") / 3) * 7).alias("ts"), F.lit("m").alias("metric_name"),
+        F.col("id").cast("double").alias("value"), F.lit("h").alias("hostname"),
+        (F.col("id") % 3).cast("string").alias("gpu_id"), F.lit("").alias("model_name"), F.lit("g").alias("uuid"))
+    statuses = spark.range(4000).select(
+        F.col("id").alias("request_id"), F.lit("g").alias("id"), F.lit(200).alias("status"),
+        F.timestamp_seconds(F.col("id") * 2 - 500).alias("start"),
+        F.timestamp_seconds(F.col("id") * 2 - 500 + F.col("id") % 90).alias("end"))
+    got = L.telemetry_batch(None, readings, 11, statuses=statuses, bucket_seconds=600)
+    assert norm_rows(spark_rows(got)) == norm_rows(spark_rows(brute_force_batch(statuses, readings, 11)))
+
+
 def test_envelope_never_null_and_ordered(spark, small_tables):
     env = jobs.telemetry_envelope(spark, small_tables, cap=5).collect()
     for e in env:

@@ -29,7 +29,7 @@ def test_inventory_replaced_only_by_a_successful_build(spark, small_tables, work
 def test_jdbc_second_sync_appends_nothing(spark, small_tables):
     readings = spark.read.parquet(os.path.join(small_tables, "gpu_metrics.parquet"))
     url = jdbc.embedded_url()
-    assert jdbc.insert_if_absent(spark, readings, url) == readings.dropDuplicates(
+    assert jdbc.insert_if_absent(spark, readings, url, value_as_text=True) == readings.dropDuplicates(
         ["ts", "hostname", "gpu_id", "metric_name"]).count()
     assert jdbc.insert_if_absent(spark, readings, url) == 0
     back = jdbc.read_readings(spark, url)
@@ -38,6 +38,27 @@ def test_jdbc_second_sync_appends_nothing(spark, small_tables):
     assert nan == readings.filter(F.isnan("value")).count()
 
 
+def test_jdbc_keeps_the_types_of_a_given_table(spark, small_tables):
+    readings = spark.read.parquet(os.path.join(small_tables, "gpu_metrics.parquet"))
+    finite = readings.filter(~F.isnan("value") & (F.abs("value") != float("inf")))
+    url = jdbc.embedded_url()
+    connection = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    connection.createStatement().execute(
+        "CREATE TABLE readings (ts TIMESTAMP, hostname VARCHAR(300), gpu_id VARCHAR(30), metric_name VARCHAR(300), "
+        "value DOUBLE, device VARCHAR(300), uuid VARCHAR(300), model_name VARCHAR(300), labels_raw CLOB, message_id VARCHAR(300))")
+    connection.close()
+    assert jdbc.insert_if_absent(spark, finite, url, "readings") == finite.count()
+    assert jdbc.insert_if_absent(spark, finite, url, "readings") == 0
+    back = jdbc.read_readings(spark, url, "readings", partition_rows=5000)
+    assert back.rdd.getNumPartitions() > 1
+    assert back.exceptAll(finite.select(*back.columns)).isEmpty() and back.count() == finite.count()
+
+
+def test_jdbc_connection_error_is_raised(spark):
+    with pytest.raises(Exception, match="(?i)database"):
+        jdbc.read_readings(spark, "jdbc:derby:memory:never_created")
+
+
 def test_table_create_twice_adds_nothing(spark, small_tables, workdir):
     root = os.path.join(workdir, "table")
     a = jobs.table_create(spark, small_tables, root=root, name="readings_once").count()
