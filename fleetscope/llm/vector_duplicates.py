@@ -80,15 +80,18 @@ def _place(books: dict[int, tuple], radius: float, visit: bool):
         for rows in batches:
             for size, group in rows.groupby(rows["embedding"].map(len)):
                 if size not in books:  # a length that the fitted sample lacks is one cell
-                    yield group.assign(size=size, cell=0)
+                    yield group.assign(size=size, cell=0, at_home=True)
                     continue
                 units = unit(matrix(group["embedding"]))
+                own = home_cell(units, books[size])
                 if visit:
-                    cells = list(cells_to_visit(units, books[size], radius))
-                    group = group.loc[group.index.repeat([len(c) for c in cells])]
-                    yield group.assign(size=size, cell=np.concatenate(cells))
+                    # Of two cells, the vectors of the one with the lower number visit the other.
+                    cells = [c[c >= home] for c, home in zip(cells_to_visit(units, books[size], radius), own)]
+                    times = [len(c) for c in cells]
+                    group, cells = group.loc[group.index.repeat(times)], np.concatenate(cells)
+                    yield group.assign(size=size, cell=cells, at_home=cells == np.repeat(own, times))
                 else:
-                    yield group.assign(size=size, cell=home_cell(units, books[size]))
+                    yield group.assign(size=size, cell=own, at_home=True)
 
     return run
 
@@ -109,7 +112,10 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tup
 
 
 def _compare(least: float):
-    """(a, a, links of a) for the visitors that found links, and (a, b, 0) for pairs that connect them."""
+    """(a, a, links of a) for vectors with links, and (a, b, 0) for pairs that connect them.
+
+    Vectors of one cell meet both ways round, those of different cells only once.
+    """
 
     def run(homes: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -118,7 +124,9 @@ def _compare(least: float):
             linked = unit(matrix(visitors["embedding"])) @ unit(matrix(homes["embedding"])).T >= least
             linked &= seekers[:, None] != ids
             counts = linked @ homes["copies"].to_numpy()
-            out = [(a, a, n) for a, n in zip(seekers, counts) if n] + [(a, b, 0) for a, b in _forest(linked, seekers, ids)]
+            found = linked.T @ np.where(visitors["at_home"], 0, visitors["copies"])
+            out = [(a, a, n) for a, n in [*zip(seekers, counts), *zip(ids, found)] if n]
+            out += [(a, b, 0) for a, b in _forest(linked, seekers, ids)]
         return pd.DataFrame(out, columns=["a", "b", "links"], dtype="int64")
 
     return run
@@ -152,7 +160,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> Da
     radius = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
 
     plain = classes.select("vec", "label", "embedding", "copies")
-    schema = plain.schema.simpleString()[len("struct<"):-1] + ",size:int,cell:int"
+    schema = plain.schema.simpleString()[len("struct<"):-1] + ",size:int,cell:int,at_home:boolean"
     homes = plain.mapInPandas(_place(books, radius, visit=False), schema)
     visitors = plain.mapInPandas(_place(books, radius, visit=True), schema)
     found = tables.save(compare_blocks(homes, visitors, ["label", "size", "cell"], ("vec", "vec"), BLOCK_ROWS,
