@@ -6,9 +6,7 @@ reads whole tables and returns a DataFrame; jobs that store data write under
 a fresh folder of the session's shared work folder (``spark.checkpoint.dir``)
 and return what they wrote, read back.
 
-Parameters have defaults taken from the data where a natural one exists: a
-lookup defaults to the device with the most readings, over the whole UTC
-days its readings span.
+Lookups and reports have defaults for what they show: see the constants below.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from fleetscope.operators.convert import convert_typed as _convert_typed
 from fleetscope.operators.dedup import first_wins
 from fleetscope.operators.store import ReadingStore
 from fleetscope.plans import arrivals as A
-from fleetscope.plans import fleet, ingest, lookups, stats
+from fleetscope.plans import fleet, ingest, lookups, stats, summaries
 from fleetscope.schema import CSV_REQUIRED, LOOKUP_CAP, MESSAGE_FIELDS
 from fleetscope.session import new_work_dir
 from fleetscope.sources import csv_export, deliveries, messages
@@ -34,6 +32,13 @@ from fleetscope.sources import tables as T
 # The moment stall_alerts reports on unless told otherwise.
 ALERT_CHECK_TIME = "2026-05-10T12:00:00Z"
 
+# What a lookup shows unless told otherwise: a device that reports all the time, and two weeks of it.
+SHOWN_DEVICE = "GPU-5e1f0c2a-7b3d-4c9e-a1f2-0d6b8e4c3a90"
+SHOWN_START, SHOWN_END = "2026-05-04T00:00:00Z", "2026-05-18T00:00:00Z"
+
+# How long a device must be silent to be reported.
+OUTAGE_SECONDS = 24 * 3600.0
+
 # How much older than its arrival a reading must be to count as late.
 LATE_LAG_SECONDS = 3600.0
 
@@ -42,32 +47,6 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
 
 
-def busiest_device(readings: DataFrame) -> str | None:
-    """The uuid with the most stored readings (ties: lowest uuid)."""
-    top = readings.groupBy("uuid").agg(F.count(F.lit(1)).alias("n")) \
-        .orderBy(F.col("n").desc(), F.col("uuid")).limit(1).first()
-    return None if top is None else top["uuid"]
-
-
-def device_days(readings: DataFrame, device_id: str):
-    """The whole UTC days a device's readings span: (first midnight, last midnight after)."""
-    b = readings.filter(F.col("uuid") == device_id).agg(
-        F.date_trunc("day", F.min("ts")).alias("lo"),
-        (F.date_trunc("day", F.max("ts")) + F.expr("INTERVAL 1 DAY")).alias("hi"),
-    ).first()
-    return b["lo"], b["hi"]
-
-
-def _lookup_args(spark, tables_dir, device_id, start, end):
-    readings = T.gpu_metrics(spark, tables_dir)
-    device_id = device_id if device_id is not None else busiest_device(readings)
-    if start is None or end is None:
-        lo, hi = device_days(readings, device_id)
-        start = start if start is not None else lo
-        end = end if end is not None else hi
-    return readings, device_id, start, end
-
-
 # -- CSV exports ------------------------------------------------------------
 
 def csv_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -307,18 +286,35 @@ def unified_ingest(spark: SparkSession, tables_dir: str, root: str | None = None
 
 # -- stored readings and lookups ------------------------------------------------------
 
-def telemetry_range(spark: SparkSession, tables_dir: str, device_id: str | None = None,
-                    start=None, end=None) -> DataFrame:
+def telemetry_range(spark: SparkSession, tables_dir: str, device_id: str = SHOWN_DEVICE,
+                    start=SHOWN_START, end=SHOWN_END) -> DataFrame:
     """One device's readings in an inclusive window, as lookup entries."""
-    readings, device_id, start, end = _lookup_args(spark, tables_dir, device_id, start, end)
-    return lookups.telemetry_range(readings, device_id, start, end)
+    return lookups.telemetry_range(T.gpu_metrics(spark, tables_dir), device_id, start, end)
 
 
-def get_telemetry(spark: SparkSession, tables_dir: str, device_id: str | None = None,
+def get_telemetry(spark: SparkSession, tables_dir: str, device_id: str = SHOWN_DEVICE,
                   start=None, end=None, cap: int = LOOKUP_CAP) -> DataFrame:
-    """One device's readings in an inclusive window, oldest first, capped."""
-    readings, device_id, start, end = _lookup_args(spark, tables_dir, device_id, start, end)
-    return lookups.get_telemetry(readings, device_id, start, end, cap)
+    """One device's readings in an inclusive window (by default, all of them), oldest first, capped."""
+    return lookups.get_telemetry(T.gpu_metrics(spark, tables_dir), device_id, start, end, cap)
+
+
+def store_lookup_pruning(spark: SparkSession, tables_dir: str, device_id: str = SHOWN_DEVICE,
+                         start="2026-05-10T12:00:00Z", end="2026-05-12T12:00:00Z", cap: int = LOOKUP_CAP,
+                         root: str | None = None) -> DataFrame:
+    """Load gpu_metrics and every export file into one store, and look up one device's window there.
+
+    The store is partitioned by day and sorted by device and time. The files and
+    bytes that the lookup reads, and those of the whole store, are added to
+    ``<root>/lookup_scans``.
+    """
+    target = ingest.IngestTarget(spark, root or new_work_dir(spark, "store-lookup"))
+    readings = T.gpu_metrics(spark, tables_dir).withColumn("_pos", F.monotonically_increasing_id())
+    target.store.insert_if_absent(readings, ["_pos"], "initial-load")
+    exports = T.metric_exports(spark, tables_dir)
+    ingest.ingest_exports(target, exports, ingest.input_id("csv", exports))
+    stored = target.store.appended()
+    lookups.scan_report(stored, start, end).write.mode("append").parquet(f"{target.root}/lookup_scans")
+    return lookups.get_telemetry(stored, device_id, start, end, cap)
 
 
 def resolve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,6 +393,27 @@ def approx_active_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.approx_active_series(T.gpu_metrics(spark, tables_dir))
 
 
+def device_outages(spark: SparkSession, tables_dir: str, gap_seconds: float = OUTAGE_SECONDS) -> DataFrame:
+    """When each device stopped reporting, and for how long."""
+    return summaries.device_outages(T.gpu_metrics(spark, tables_dir), gap_seconds)
+
+
+def hourly_rollup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly summaries of the stored readings, kept right while deliveries add late ones.
+
+    The summary table lies in ``<root>/hourly``. It is built from the store, and
+    after the deliveries are loaded, only the hours they fall in are written anew.
+    """
+    target = ingest.IngestTarget(spark, root or new_work_dir(spark, "hourly"),
+                                 [T.table_path(tables_dir, "gpu_metrics")])
+    path = f"{target.root}/hourly"
+    summaries.write_hours(summaries.hourly_summary(target.store.read()), path)
+    responses = T.consume_responses(spark, tables_dir)
+    new = ingest.ingest_deliveries(target, responses, ingest.input_id("delivery", responses))
+    summaries.update_hours(new, target.store.read(), path)
+    return summaries.read_hours(spark, path)
+
+
 def ingest_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per arrival path: read, rejected, storable, new keys, redelivered, dropped, pending."""
     return stats.ingest_health(T.metric_exports(spark, tables_dir), T.queue_messages(spark, tables_dir),

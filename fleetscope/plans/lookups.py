@@ -49,13 +49,28 @@ def _entries(readings: DataFrame) -> DataFrame:
 
 
 def _window(readings: DataFrame, device_id, start, end) -> DataFrame:
-    """Rows of one device in [start, end]; on a day-partitioned store the days are pruned too."""
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    cond = (F.col("uuid") == F.lit(device_id)) & F.col("ts").between(lo, hi)
-    if "ts_date" in readings.columns:
-        # A ts range does not prune ts_date folders by itself; say it in days as well.
-        cond = cond & F.col("ts_date").between(F.to_date(lo), F.to_date(hi))
-    return readings.filter(cond)
+    """Rows of one device in [start, end]; on a day-partitioned store the days are pruned too.
+
+    A bound that is None leaves its side open.
+    """
+    rows = readings.filter(F.col("uuid") == F.lit(device_id))
+    # A ts range does not prune ts_date folders by itself; say it in days as well.
+    by_day = "ts_date" in readings.columns
+    if start is not None:
+        lo = F.lit(start).cast("timestamp")
+        rows = rows.filter((F.col("ts") >= lo) & (F.col("ts_date") >= F.to_date(lo) if by_day else F.lit(True)))
+    if end is not None:
+        hi = F.lit(end).cast("timestamp")
+        rows = rows.filter((F.col("ts") <= hi) & (F.col("ts_date") <= F.to_date(hi) if by_day else F.lit(True)))
+    return rows
+
+
+def scan_report(stored: DataFrame, start, end) -> DataFrame:
+    """Files and bytes of a day-partitioned store, in all and in the days that a lookup of [start, end] reads."""
+    files = stored.select("ts_date", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).distinct()
+    read = F.col("ts_date").between(F.to_date(F.lit(start).cast("timestamp")), F.to_date(F.lit(end).cast("timestamp")))
+    return files.agg(F.count_if(read).alias("files_read"), F.sum(F.when(read, F.col("bytes"))).alias("bytes_read"),
+                     F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
 
 
 def telemetry_range(readings: DataFrame, device_id: str, start, end) -> DataFrame:

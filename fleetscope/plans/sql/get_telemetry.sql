@@ -1,14 +1,6 @@
--- The busiest device's readings over its whole days, oldest first, at most 1000.
-WITH device AS (
-  SELECT uuid FROM gpu_metrics GROUP BY uuid ORDER BY count(*) DESC, uuid LIMIT 1
-), span AS (
-  SELECT date_trunc('day', min(ts AT TIME ZONE 'UTC')) AS lo,
-         date_trunc('day', max(ts AT TIME ZONE 'UTC')) + INTERVAL 1 DAY AS hi
-  FROM gpu_metrics WHERE uuid = (SELECT uuid FROM device)
-)
+-- One device's readings, oldest first, at most 1000.
 SELECT ts AS "timestamp", metric_name, value, hostname, gpu_id, model_name
 FROM gpu_metrics
-WHERE uuid = (SELECT uuid FROM device)
-  AND ts AT TIME ZONE 'UTC' BETWEEN (SELECT lo FROM span) AND (SELECT hi FROM span)
+WHERE uuid = 'GPU-5e1f0c2a-7b3d-4c9e-a1f2-0d6b8e4c3a90'
 ORDER BY ts, hostname, gpu_id, metric_name
 LIMIT 1000

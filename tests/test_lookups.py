@@ -93,7 +93,7 @@ def test_lookup_on_store_prunes_days(spark, small_tables, workdir):
     readings = spark.read.parquet(os.path.join(small_tables, "gpu_metrics.parquet"))
     store.append(readings, "load-0")
     table = store.appended()
-    device = jobs.busiest_device(readings)
+    device = jobs.SHOWN_DEVICE
     start, end = dt.datetime(2026, 5, 6), dt.datetime(2026, 5, 7, 12)
     got = L.get_telemetry(table, device, start, end, cap=50)
     plan = got._jdf.queryExecution().executedPlan().toString()
