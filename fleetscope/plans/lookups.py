@@ -25,6 +25,8 @@ would otherwise pull all of that device's rows before the cap):
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -265,21 +267,18 @@ def list_gpus(readings_or_inventory: DataFrame) -> DataFrame:
 def write_inventory(inventory: DataFrame, path: str) -> DataFrame:
     """Persist the device list at ``path``; a failed build leaves the previous list in place.
 
-    The list is written to a fresh folder next to ``path`` first, and only a
-    complete write is published by replacing the table the catalog points at.
+    The list is written to a fresh folder next to ``path`` first. Only a
+    complete write is published, by one more line in the table of versions.
     """
     spark = inventory.sparkSession
-    import uuid as _uuid
-
-    version = f"{path.rstrip('/')}/v-{_uuid.uuid4().hex[:12]}"
+    version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     inventory.write.mode("errorifexists").parquet(version)
-    pointer = spark.createDataFrame([(version,)], "current string")
-    # The pointer file is this builder's own; replacing it publishes the new version.
-    pointer.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/_current")
+    line = spark.createDataFrame([(version,)], "current string").withColumn("published_at", F.current_timestamp())
+    line.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_versions")
     return spark.read.parquet(version)
 
 
 def read_inventory(spark, path: str) -> DataFrame:
     """The last published device list at ``path``."""
-    current = spark.read.json(f"{path.rstrip('/')}/_current").first()["current"]
-    return spark.read.parquet(current)
+    versions = spark.read.parquet(f"{path.rstrip('/')}/_versions")
+    return spark.read.parquet(versions.agg(F.max_by("current", "published_at")).first()[0])
