@@ -106,8 +106,11 @@ class IngestTarget:
         row.write.mode("append").parquet(self.batches_path)
 
     def store_batch(self, staged: DataFrame, order: Sequence[str], batch_id: str, source: str,
-                    reject_rows: DataFrame) -> DataFrame:
-        """Append new keys, write rejects and the batch record; return the appended rows."""
+                    reject_rows: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+        """Append new keys, write rejects and the batch record; return the appended rows.
+
+        The record counts the rows of ``classified``, if ``staged`` lacks the rejected ones.
+        """
         candidates = A.stored_shape(staged, *order)
         try:
             appended = self.store.insert_if_absent(candidates, order, batch_id)
@@ -115,7 +118,7 @@ class IngestTarget:
         except Exception:
             self.record_batch(batch_id, source, staged.count(), 0, 0, 0, False)
             raise
-        counts = staged.agg(
+        counts = (staged if classified is None else classified).agg(
             F.count(F.lit(1)).alias("read"),
             F.count_if(F.col("stage").isNotNull()).alias("rejected"),
             F.count_if(F.col("stage").isNull()).alias("candidates"),
@@ -190,7 +193,8 @@ def ingest_all(target: IngestTarget, exports: DataFrame, arrivals: DataFrame,
     ).select("message_id", "_r.stage", "_r.reason").withColumn("source", F.lit("delivery"))
     rejects = csv_rej.unionByName(msg_rej, allowMissingColumns=True) \
         .unionByName(dlv_rej, allowMissingColumns=True)
-    return target.store_batch(staged, ["arrival_order"], batch_id, "all", rejects)
+    classified = csv.select("stage").unionByName(msg.select("stage")).unionByName(dlv.select("stage"))
+    return target.store_batch(staged, ["arrival_order"], batch_id, "all", rejects, classified)
 
 
 def replay_polls(target: IngestTarget, responses: DataFrame, poll_groups: int = 1) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope import jobs
 from fleetscope.plans import lookups as L
+from fleetscope.plans.ingest import IngestTarget
 from fleetscope.sources import jdbc
 
 
@@ -75,3 +76,16 @@ def test_csv_scan_reports_failed_files(spark, small_tables, workdir):
     want = {e["file_name"]: ("empty" if status == "empty" else f"missing_column:{missing}")
             for e, status, missing, _, _ in python_files(small_tables) if status != "ok"}
     assert got == want and len(want) > 0
+
+
+def test_unified_batch_record_counts_what_was_rejected(spark, tiny_tables, workdir):
+    stored = jobs.unified_ingest(spark, tiny_tables, root=workdir).count()
+    record = IngestTarget(spark, workdir).batches().first()
+    assert record.success and record.stored == stored
+    assert 0 < record.rejected and record.read == record.rejected + record.duplicates + record.stored
+
+
+def test_ingest_time_is_stamped_on_every_record(spark, tiny_tables):
+    rows = jobs.stamp_ingest_time(spark, tiny_tables, "2026-05-10T12:00:00Z")
+    assert rows.count() == jobs.normalize_rows(spark, tiny_tables).count()
+    assert [r[0] for r in rows.select("timestamp").distinct().collect()] == ["2026-05-10T12:00:00Z"]
