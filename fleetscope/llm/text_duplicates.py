@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.blocks import compare_blocks
-from fleetscope.llm.components import components
+from fleetscope.llm.components import components, forest
 from fleetscope.llm.words import mix64, shingle_sets
 from fleetscope.session import WorkTables
 
@@ -120,7 +120,10 @@ def _sets(words: int):
 
 
 def _confirm(percent: int):
-    """For each right-hand set, one left-hand set with 100 * intersection >= percent * union, if there is any."""
+    """Links that join each right-hand set with every left-hand component holding a set with 100 * intersection >= percent * union.
+
+    Only as many links are returned as it takes to connect the same sets.
+    """
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -129,6 +132,7 @@ def _confirm(percent: int):
             pool, owner = np.concatenate(left["shingles"].to_list()), np.repeat(np.arange(len(left)), sizes)
             order = np.argsort(pool, kind="stable")
             pool, owner = pool[order], owner[order]
+            ids = left["doc"].to_numpy()
             places = left["component"].to_numpy() if "component" in left else np.full(len(left), -1)
             for doc, place, shingles in zip(right["doc"], right.get("component", right["doc"]), right["shingles"]):
                 start, end = np.searchsorted(pool, shingles), np.searchsorted(pool, shingles, side="right")
@@ -137,9 +141,9 @@ def _confirm(percent: int):
                 shared = np.bincount(owner[at], minlength=len(left))
                 shared[places == place] = -1  # joined already
                 linked = np.flatnonzero(100 * shared >= percent * (sizes + len(shingles) - shared))
-                if len(linked):
-                    found.append((doc, left["doc"].iloc[linked[0]]))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                _, first = np.unique(places[linked], return_index=True)
+                found += [(doc, other) for other in ids[linked[first]]]
+        return pd.DataFrame([(a, b) for a, b in forest(found).items() if a != b], columns=["a", "b"], dtype="int64")
 
     return run
 
