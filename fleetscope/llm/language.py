@@ -1,7 +1,8 @@
 """Language of texts from several kinds of evidence, joined by Bayes' rule.
 
 The evidence of a text is the text itself (byte trigrams), the language that its
-markup declares, the suffix of its address, and its host. What a declaration or
+markup declares, the suffix of its address, and its host. The trigrams of each
+language are counted over all texts that declare it. What a declaration or
 suffix is worth, and which languages a host writes in, is counted over all texts by
 grouped aggregation. A host's shares are smoothed towards those of its suffix, and these
 towards the shares of all texts, so a host seen once counts little.
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from fleetscope.llm.words import KINDS, LETTERS, text_blocks
 from fleetscope.session import WorkTables
 
-#: Texts that the trigram models are fitted on, and bits that number a trigram.
-FIT_TEXTS, BITS = 4_000, 17
+#: Bits that number a trigram, and languages whose counts a task holds at once (1 MB each).
+BITS, HELD_LANGUAGES = 17, 64
 #: Name of the language of texts that fit no known one.
 UNKNOWN = "und"
 #: Neighbouring trigrams say nearly the same, so each counts for this share.
@@ -48,17 +49,50 @@ def trigrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield first, np.bincount(doc[letters != 32], minlength=len(offsets) - 1), doc[2:][whole], number[whole]
 
 
-def fit(texts: pa.Array, declared: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Languages, and per trigram the log chance in each; the last language is the unknown one, with equal chances."""
-    languages = sorted({x for x in declared if x})
-    at = {x: k for k, x in enumerate(languages)}
-    label = np.array([at.get(x, -1) for x in declared])
-    counts = np.zeros((len(languages), 1 << BITS))
-    for first, _, doc, number in trigrams(texts):
-        for k in range(len(languages)):
-            counts[k] += np.bincount(number[label[doc + first] == k], minlength=1 << BITS)
-    chances = (counts + 0.02) / (counts.sum(axis=1, keepdims=True) + 0.02 * (1 << BITS))
-    return [*languages, UNKNOWN], np.log(np.vstack([chances, np.full((1, 1 << BITS), 1.0 / (1 << BITS))])).astype(np.float32)
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(declared, number, times) of the trigrams of declared texts, summed before they leave the task.
+
+    Every declared language has a row, even if its texts have no trigram.
+    """
+    held: dict[str, np.ndarray] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for name, times in held.items():
+            seen = np.union1d(np.flatnonzero(times), [0])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen)), pa.array(seen.astype(np.int32)), pa.array(times[seen])],
+                                             names=["declared", "number", "times"])
+        held.clear()
+
+    for batch in batches:
+        label, names = pd.factorize(batch.column(1).to_pandas())
+        found = [(doc + first, number) for first, _, doc, number in trigrams(batch.column(0))]
+        label = label[np.concatenate([np.zeros(0, np.int64), *(doc for doc, _ in found)])]
+        number = np.concatenate([np.zeros(0, np.uint32), *(number for _, number in found)])
+        order = np.argsort(label, kind="stable")
+        cuts = np.searchsorted(label[order], np.arange(len(names) + 1))
+        for k, name in enumerate(names):
+            if name not in held and len(held) >= HELD_LANGUAGES:
+                yield from counted()
+            times = held.setdefault(name, np.zeros(1 << BITS, np.int64))
+            times += np.bincount(number[order[cuts[k]:cuts[k + 1]]], minlength=1 << BITS)
+    yield from counted()
+
+
+def fit(counts: pd.DataFrame) -> tuple[list[str], np.ndarray]:
+    """Languages, and per trigram the log chance in each, from ``counts`` (declared, number, times).
+
+    The last language is the unknown one, with equal chances.
+    """
+    size = 1 << BITS
+    languages = sorted(counts["declared"].unique())
+    chances = np.full((len(languages) + 1, size), -np.log(size), np.float32)
+    rows = counts.groupby("declared").indices
+    number, times = counts["number"].to_numpy(), counts["times"].to_numpy()
+    for k, name in enumerate(languages):
+        own = np.full(size, 0.02)
+        own[number[rows[name]]] += times[rows[name]]
+        chances[k] = np.log(own / own.sum())
+    return [*languages, UNKNOWN], chances
 
 
 def _likelihoods(shared):
@@ -92,17 +126,17 @@ def identify_languages(rows: DataFrame, least: float = 0.5) -> DataFrame:
 
     Returns id, language, confidence (its chance, given all evidence) and accepted:
     whether the text has letters, its language is a known one, and the confidence
-    is at least ``least``. Known languages are those declared somewhere. Missing
-    evidence counts for nothing. Null texts and texts without any letters get no
+    is at least ``least``. Known languages are those that any row declares, however
+    rare; their trigrams are counted over all declared texts. Missing evidence counts for nothing. Null texts and texts without any letters get no
     language and aren't accepted. Repeated rows get equal results; an empty table
     gives an empty result.
     """
     spark = rows.sparkSession
     tables = WorkTables(spark, "languages")
     rows = rows.select("id", *[F.col(c).cast("string").alias(c) for c in ("text", "declared", "suffix", "host")])
-    picked = rows.filter("declared is not null").select("id").orderBy(F.xxhash64("id"), "id").limit(FIT_TEXTS).dropDuplicates()
-    sample = rows.join(F.broadcast(picked), "id").select("text", F.lower("declared").alias("declared")).toArrow().to_pandas()
-    languages, chances = fit(pa.array(sample["text"], pa.string()), [None if pd.isna(x) else x for x in sample["declared"]])
+    told = rows.filter("declared <> ''").select("text", F.lower("declared").alias("declared"))
+    counts = told.mapInArrow(_count, "declared string, number int, times long").groupBy("declared", "number").agg(F.sum("times").alias("times"))
+    languages, chances = fit(counts.toArrow().to_pandas())
     shared = spark.sparkContext.broadcast(chances)
     kind = rows.schema["id"].dataType.simpleString()
     scored = tables.save(rows.select("text", "id", F.lower("declared").alias("declared"), "suffix", "host").mapInArrow(
