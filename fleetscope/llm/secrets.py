@@ -3,15 +3,17 @@
 Three patterns find assigned secrets, access keys and long hexadecimal strings. Every
 other long run of key-like characters is a candidate. A convolutional network reads
 the characters of each candidate and of what stands around it, and judges it by what it
-learnt from labelled findings: candidates of the corpus, labelled by the patterns, and
-invented keys and harmless strings of other forms. Its threshold is the
-strictest that still finds a wanted share of held-out secrets.
+learnt from labelled findings: what the patterns find in the corpus, ordinary words of
+the corpus run together, and invented keys and harmless strings of other forms. Other
+candidates of the corpus may be secrets or not, so nothing is learnt from them. The
+threshold is the strictest that still finds a wanted share of held-out secrets.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +32,8 @@ LEAST = {"assign": 12, "access": 18, "hex": 16}
 #: Order of the kinds at one start; ``model`` is what the network adds.
 KIND_ORDER = {"assign": 0, "access": 1, "hex": 2, "model": 3}
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+#: Words too short to be a candidate, and what joins them in harmless strings.
+ORDINARY, JOINTS = re.compile(r"(?<![^\s])[A-Za-z]{2,15}(?![^\s.,;:!?])"), ("", "", "-", "_", ".", "/")
 WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Documents and findings that the network is trained on at most.
 FIT_DOCUMENTS, FIT_FINDINGS = 2_000, 2_000
@@ -109,7 +113,7 @@ class CharNetwork:
             curve = (x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(2)
             self.scale = self.scale - np.linalg.solve(curve, x.T @ (chance - labels[held]) + 0.1 * (self.scale - [1.0, 0.0]))
         found = np.sort(self.chances(windows=[windows[k] for k in held if labels[k]]))
-        self.threshold = float(max(0.5, found[int((1 - recall) * len(found))])) if len(found) else 0.5
+        self.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 0.5
 
     def _slopes(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         p = self.parts
@@ -177,18 +181,32 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
                 yield first + row, raw.decode("utf-8")
 
 
+def ordinary_run(text: str) -> str | None:
+    """A harmless candidate in its surroundings: neighbouring words of ``text``, run together."""
+    words = [m[0] for m in ORDINARY.finditer(text)]
+    if len(words) < 12:
+        return None
+    draw = zlib.crc32(text.encode())
+    at, joint = draw % (len(words) - 11) + 1, JOINTS[draw // 7 % len(JOINTS)]
+    size = next((n for n in range(1, 10) if len(joint.join(words[at:at + n])) >= 16), 9)
+    run = joint.join(words[at:at + size])
+    seen = f"{words[at - 1]} {run} {words[at + size]}"
+    start = len(words[at - 1]) + 1
+    return window(seen, start, start + len(run))
+
+
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for _, text in _suspects(batch.column(0)):
-            known = base_spans(text)
-            rows += [(window(text, a, b), 1) for a, b, _ in known] + [(window(text, a, b), 0) for a, b in candidates(text, known)]
+            rows += [(window(text, a, b), 1) for a, b, _ in base_spans(text)]
+        rows += [(run, 0) for run in map(ordinary_run, filter(None, batch.column(0).to_pylist())) if run]
         if rows:
             yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["seen", "label"]), schema=pa.schema([("seen", pa.string()), ("label", pa.int32())]))
 
 
 def train_network(docs: DataFrame, documents: int = FIT_DOCUMENTS, findings: int = FIT_FINDINGS) -> CharNetwork:
-    """A network trained on up to ``findings`` findings of up to ``documents`` documents, and as many invented ones."""
+    """A network trained on up to ``findings`` labelled strings of up to ``documents`` documents, and as many invented ones."""
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).dropDuplicates()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id").select("text")
     rows = texts.mapInArrow(_labelled, "seen string, label int").orderBy(F.xxhash64("seen"), "seen").limit(findings).toArrow().to_pandas()
