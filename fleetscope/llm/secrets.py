@@ -1,8 +1,8 @@
 """Find secrets in texts: patterns first, then a small character network.
 
 Three patterns find assigned secrets, access keys and long hexadecimal strings. Every
-other long run of key-like characters is a candidate. A convolutional network reads
-the characters of each candidate and of what stands around it, and judges it by what it
+other long run of key-like characters, or what the patterns leave of it, is a candidate. A convolutional network reads
+all characters of each candidate, in overlapping windows, and judges it by what it
 learnt from labelled findings: what the patterns find in the corpus, ordinary words of
 the corpus run together, and invented keys and harmless strings of other forms. Other
 candidates of the corpus may be secrets or not, so nothing is learnt from them. The
@@ -12,7 +12,9 @@ threshold is the strictest that still finds a wanted share of held-out secrets.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +33,9 @@ HEX = re.compile(r"[0-9a-f]+")
 LEAST = {"assign": 12, "access": 18, "hex": 16}
 #: Order of the kinds at one start; ``model`` is what the network adds.
 KIND_ORDER = {"assign": 0, "access": 1, "hex": 2, "model": 3}
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+CANDIDATE, LEAST_REST = re.compile(r"[A-Za-z0-9+/_=.-]{16,}"), 16
+#: Kinds whose match may be the middle of a longer key.
+GLUED, ALPHANUMERIC = ("access", "hex"), string.ascii_letters + string.digits
 #: Words too short to be a candidate, and what joins them in harmless strings.
 ORDINARY, JOINTS = re.compile(r"(?<![^\s])[A-Za-z]{2,15}(?![^\s.,;:!?])"), ("", "", "-", "_", ".", "/")
 WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -55,16 +59,43 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KIND_ORDER[s[2]]))
 
 
-def candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Key-like runs with a digit that no known span touches."""
-    spans = [m.span() for m in CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])]
-    return [(a, b) for a, b in spans if not any(a < end and start < b for start, end, _ in known)]
+def candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, int, int]]:
+    """(start, end, first, last) of what known spans leave of key-like runs, and of the characters to judge it by.
+
+    A long rest is judged by itself. A short one that a key or hexadecimal string runs
+    into without a break is part of a longer key, and judged together with it.
+    """
+    found, spans, at = [], sorted(known), 0
+    for run in CANDIDATE.finditer(text):
+        while at < len(spans) and spans[at][1] <= run.start():
+            at += 1
+        start, before = run.start(), None
+        for span in [*itertools.takewhile(lambda s: s[0] < run.end(), spans[at:]), (run.end(), run.end(), None)]:
+            end = max(start, span[0])
+            if end - start >= LEAST_REST:
+                found.append((start, end, start, end))
+            elif end > start:
+                rest = text[start:end]
+                if before in GLUED and (glued := len(rest) - len(rest.lstrip(ALPHANUMERIC))):
+                    found.append((start, start + glued, max(run.start(), start - INSIDE // 2), start + glued))
+                    start += glued
+                if span[2] in GLUED and start < end and (glued := len(rest) - len(rest.rstrip(ALPHANUMERIC))):
+                    found.append((end - glued, end, end - glued, min(run.end(), end + INSIDE // 2)))
+            if span[1] >= start:
+                start, before = span[1], span[2]
+    return [c for c in found if any(x.isalnum() for x in text[c[0]:c[1]])]
 
 
 def window(text: str, start: int, end: int) -> str:
-    """A candidate in its surroundings, as the network reads it."""
-    before = text[max(0, start - BEFORE):start].rjust(BEFORE)
-    return before + text[start:min(end, start + INSIDE)].ljust(INSIDE) + text[end:end + AFTER].ljust(AFTER)
+    """Up to ``INSIDE`` characters of a candidate in their surroundings, as the network reads them."""
+    end = min(end, start + INSIDE)
+    return text[max(0, start - BEFORE):start].rjust(BEFORE) + text[start:end].ljust(INSIDE) + text[end:end + AFTER].ljust(AFTER)
+
+
+def windows_over(text: str, start: int, end: int) -> list[str]:
+    """Overlapping windows that together show the whole candidate, its end included."""
+    last = max(start, end - INSIDE)
+    return [window(text, at, end) for at in [*range(start, last, INSIDE // 2), last]]
 
 
 def _inputs(windows: list[str]) -> np.ndarray:
@@ -222,9 +253,12 @@ def find_spans(texts: pa.Array, network: CharNetwork) -> Iterator[tuple[int, str
     for row, text in _suspects(texts):
         known = base_spans(text)
         waiting.append((row, text, known, candidates(text, known)))
-    chances = iter(network.chances([window(text, a, b) for _, text, _, more in waiting for a, b in more]))
+    seen = [windows_over(text, first, last) for _, text, _, more in waiting for _, _, first, last in more]
+    chances = network.chances(list(itertools.chain.from_iterable(seen)))
+    cuts = np.cumsum([0, *map(len, seen)])[:-1]
+    highest = iter(np.maximum.reduceat(chances, cuts) if len(cuts) else [])
     for row, text, known, more in waiting:
-        added = [(a, b, "model") for a, b in more if next(chances) >= network.threshold]
+        added = [(a, b, "model") for a, b, _, _ in more if next(highest) >= network.threshold]
         if known or added:
             yield row, text, sorted(known + added, key=lambda s: (s[0], KIND_ORDER[s[2]]))
 
