@@ -36,8 +36,6 @@ KNOWN_SPANS = 100_000
 _SIGN, _SEPARATOR, _LETTER = np.zeros(256, bool), np.zeros(256, bool), KINDS == LETTERS
 _SIGN[[ord(c) for c in STANDS_FOR]] = True
 _SEPARATOR[[ord(c) for c in ".-_*"]] = True
-_DIGIT = np.zeros(256, bool)
-_DIGIT[ord("0"):ord("9") + 1] = True
 _BEGINS = np.uint64(0xA0761D6478BD642F)
 
 
@@ -61,17 +59,25 @@ class LetterModel:
         return float(np.log((self.counts[before + char] + double) / (self.counts[before + "?"] + 1)))
 
     def restore(self, span: str) -> str:
-        """The likeliest word behind ``span``."""
+        """The likeliest word behind ``span``, or words if separators stand between some."""
         paths = {"^^": (0.0, "")}
         for place, char in enumerate(span):
             following: dict[str, tuple[float, str]] = {}
             options = [(c, -0.5) for c in STANDS_FOR.get(char, "")] + [(char, 0.0 if char.isalpha() else -6.0)]
             if char in SEPARATES:
-                options = [("", 0.0)]
+                options = [("", 0.0), (" ", 0.0)]  # within a word, or between two
+            elif char == "!" and not span[place:].strip("!"):
+                options.append(("", 0.0))  # an exclamation
             elif place and char == span[place - 1]:
                 options.append(("", -0.5))  # the same letter once more
             for state, (score, word) in paths.items():
                 for letter, cost in options:
+                    if letter == " ":
+                        if state != "^^":
+                            total = score + self.chance(state, "^")
+                            if "^^" not in following or total > following["^^"][0]:
+                                following["^^"] = (total, word + " ")
+                        continue
                     total = score + cost + (self.chance(state, letter) if letter else 0.0)
                     state_after = (state + letter)[-2:]
                     if state_after not in following or total > following[state_after][0]:
@@ -87,8 +93,8 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         return starts, ends, doc
     padded = np.concatenate([data, np.zeros(5, np.uint8)])
     at = [padded[k:len(data) + k] for k in range(5)]
-    letter, sign, digit = _LETTER[at[0]], _SIGN[at[0]], _DIGIT[at[1]]
-    hint = (sign & _LETTER[at[1]]) | (letter & digit)
+    letter, sign = _LETTER[at[0]], _SIGN[at[0]]
+    hint = (sign & _LETTER[at[1]]) | (letter & _SIGN[at[1]])
     hint |= letter & (at[0] == at[1]) & (at[1] == at[2])
     hint |= letter & _SEPARATOR[at[1]] & _LETTER[at[2]] & _SEPARATOR[at[3]] & _LETTER[at[4]]
     hidden = np.logical_or.reduceat(hint, starts) & np.logical_or.reduceat(letter, starts)
@@ -134,8 +140,9 @@ class ToxicityModel:
             span = data[start:end].tobytes().decode("utf-8", "replace").lower().strip(".,;:?\"'()")
             if span not in self.known:
                 self.known[span] = self.letters.restore(span)
-            words.append(self.known[span].encode())
-            rows.append(row)
+            if self.known[span] != span.rstrip("!"):  # plain words count already
+                words.append(self.known[span].encode())
+                rows.append(row)
         return np.frombuffer(b"".join(words), np.uint8), np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64), np.array(rows, np.int64)
 
     def weight(self, keys: np.ndarray) -> np.ndarray:
@@ -217,14 +224,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         once[1:] = (block[0][order][1:] != block[0][order][:-1]) | (doc[order][1:] != doc[order][:-1])
         keys.append(block[:, order[once]])
         docs.append(doc[order[once]] + first)
-        words.update(data.tobytes().decode("utf-8", "replace").lower().split())
+    for text in filter(None, texts.to_pylist()):
+        words.update(text.lower().split())
     model = ToxicityModel(LetterModel(), *_lexicon(np.concatenate(docs), np.concatenate(keys, axis=1), labels), np.array([-3.0, 1.0]))
 
     plain = [w.strip(".,;:!?\"'()") for w in words]
     plain = [w for w in plain if w.isalpha()]
     block = " ".join(plain).encode()
     _, block_keys, _ = word_keys(np.frombuffer(block, np.uint8), np.array([0, len(block)]))
-    marks = model.weight(block_keys[:1]) if plain else []
+    marks = model.weight(block_keys) if plain else []
     for word, mark in zip(plain, marks):
         model.letters.learn(word, 50.0 if mark else 1.0)
 
