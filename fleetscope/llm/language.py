@@ -65,16 +65,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         label, names = pd.factorize(batch.column(1).to_pandas())
-        found = [(doc + first, number) for first, _, doc, number in trigrams(batch.column(0))]
-        label = label[np.concatenate([np.zeros(0, np.int64), *(doc for doc, _ in found)])]
-        number = np.concatenate([np.zeros(0, np.uint32), *(number for _, number in found)])
-        order = np.argsort(label, kind="stable")
-        cuts = np.searchsorted(label[order], np.arange(len(names) + 1))
-        for k, name in enumerate(names):
-            if name not in held and len(held) >= HELD_LANGUAGES:
-                yield from counted()
-            times = held.setdefault(name, np.zeros(1 << BITS, np.int64))
-            times += np.bincount(number[order[cuts[k]:cuts[k + 1]]], minlength=1 << BITS)
+        # One block at a time: a batch of long texts has far more trigrams than a task may hold.
+        for first, letters, doc, number in trigrams(batch.column(0)):
+            own = label[first:first + len(letters)]
+            of_trigram = own[doc]
+            for k in np.unique(own):
+                name = names[k]
+                if name not in held and len(held) >= HELD_LANGUAGES:
+                    yield from counted()
+                times = held.setdefault(name, np.zeros(1 << BITS, np.int64))
+                times += np.bincount(number[of_trigram == k], minlength=1 << BITS)
     yield from counted()
 
 
@@ -111,6 +111,17 @@ def _likelihoods(shared):
     return run
 
 
+def primary_tag(declared: Column) -> Column:
+    """The primary language subtag ("pt" of "pt-BR"), or null where none is declared.
+
+    Anything but two or three letters before the first hyphen or underscore is no
+    language, and neither are the tags for unknown, several or no languages. So markup full of odd values
+    adds at most the few hundred registered tags.
+    """
+    tag = F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?:[-_].*)?\s*$", 1))
+    return F.when((tag != "") & ~tag.isin(UNKNOWN, "mul", "zxx", "mis"), tag)
+
+
 def _best(scores: Column) -> Column:
     return F.array_position(scores, F.array_max(scores)).cast("int") - 1
 
@@ -127,19 +138,21 @@ def identify_languages(rows: DataFrame, least: float = 0.5) -> DataFrame:
     Returns id, language, confidence (its chance, given all evidence) and accepted:
     whether the text has letters, its language is a known one, and the confidence
     is at least ``least``. Known languages are those that any row declares, however
-    rare; their trigrams are counted over all declared texts. Missing evidence counts for nothing. Null texts and texts without any letters get no
+    rare; their trigrams are counted over all declared texts. A declaration counts by
+    its primary tag (see ``primary_tag``). Missing evidence counts for nothing. Null texts and texts without any letters get no
     language and aren't accepted. Repeated rows get equal results; an empty table
     gives an empty result.
     """
     spark = rows.sparkSession
     tables = WorkTables(spark, "languages")
     rows = rows.select("id", *[F.col(c).cast("string").alias(c) for c in ("text", "declared", "suffix", "host")])
-    told = rows.filter("declared <> ''").select("text", F.lower("declared").alias("declared"))
+    rows = rows.withColumn("declared", primary_tag(F.col("declared")))
+    told = rows.filter("declared is not null").select("text", "declared")
     counts = told.mapInArrow(_count, "declared string, number int, times long").groupBy("declared", "number").agg(F.sum("times").alias("times"))
     languages, chances = fit(counts.toArrow().to_pandas())
     shared = spark.sparkContext.broadcast(chances)
     kind = rows.schema["id"].dataType.simpleString()
-    scored = tables.save(rows.select("text", "id", F.lower("declared").alias("declared"), "suffix", "host").mapInArrow(
+    scored = tables.save(rows.select("text", "id", "declared", "suffix", "host").mapInArrow(
         _likelihoods(shared), f"id {kind}, declared string, suffix string, host string, n_letters long, fit array<double>"), "scored")
 
     # What texts alone say, counted for each declaration, suffix and host.
