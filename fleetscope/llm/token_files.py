@@ -14,6 +14,7 @@ those of the attempts that succeeded, so a repeated task does no harm.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,14 +34,24 @@ from fleetscope.session import WorkTables
 SEQUENCE = 2048
 #: Sequences per record batch.
 BATCH = 256
-#: Words whose ids a task remembers; it starts over beyond that, which bounds its memory.
-KNOWN_WORDS = 600_000
+#: Bytes of words and ids that a task remembers; it starts over beyond that, which bounds its memory.
+KNOWN_BYTES = 120_000_000
+#: What a remembered word takes beyond its own bytes, and words that the tokenizer gets in one call.
+OVERHEAD, CALL_WORDS = 170, 2_000
+#: Words of small Latin letters, digits and marks, and the parts that many tokenizers encode alone.
+#: Apostrophes may belong to the letters after them, and bars may enclose a special token.
+_PLAIN = re.compile(rb"(?:[\x21-\x26\x28-\x40\x5b-\x7b\x7d\x7e]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+_PARTS = re.compile(rb"(?:[a-z]|\xc3.)+|[0-9]|[\x21-\x2f\x3a-\x60\x7b-\x7e]+")
+#: Second bytes of letters that byte-level vocabularies write as another character than Latin-1 does.
+_BYTE_CHARACTERS = {0x9F: 321, 0xA0: 322, 0xAD: 323}
 
 
 class WordEncoder:
     """Ids of whole texts as bytes, for tokenizers that never join text across white space.
 
-    Equal words get equal ids, so each distinct word is encoded once.
+    Equal words get equal ids, so each distinct word is encoded once. Where the
+    tokenizer ignores case and splits letters from digits and marks, the same holds
+    for those parts, so "Word," costs nothing once "word" and "," are known.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -53,19 +64,55 @@ class WordEncoder:
         self.dtype = id_type(max(self.tokenizer.get_vocab_size(), end_id + 1))
         self.end = np.array([end_id], self.dtype).tobytes()
         self.known: dict[bytes, bytes] = {}
-
-    def learn(self, texts: bytes) -> None:
-        """Encode the words of a block of texts that aren't known yet, all at once."""
-        new = set(texts.split()) - self.known.keys()
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, set(texts.split())
-        new = list(new)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(x.ids, self.dtype).tobytes() for x in found)))
+        self.held = 0
+        size = self.dtype.itemsize
+        self.id_bytes = [number.to_bytes(size, "little") for number in range(self.tokenizer.get_vocab_size())]
+        probe = "Abé,c12 --ßàíü"
+        parts = _PARTS.findall(probe.lower().encode())
+        self.by_parts = b"".join(map(self._part_ids, parts)) == self._ids(probe) == self._ids(probe.replace(",", " , "))
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _part_ids(self, part: bytes) -> bytes:
+        """Ids of a part, from the tokenizer's merges alone; it sees each byte as one character."""
+        characters = part.decode() if part.isascii() else part.decode("latin-1").translate(_BYTE_CHARACTERS)
+        found = self.tokenizer.model.tokenize(characters)
+        return b"".join([self.id_bytes[token.id] for token in found])
+
+    def _remember(self, word: bytes, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += len(word) + len(ids) + OVERHEAD
+
+    def words(self, text: bytes) -> list[bytes]:
+        # Special tokens are found before case is dropped, so texts that may hold one keep theirs.
+        return text.lower().split() if self.by_parts and b"<|" not in text else text.split()
+
+    def learn(self, texts: list[bytes]) -> None:
+        """Encode the words of some texts that aren't known yet."""
+        if self.held > KNOWN_BYTES:
+            self.known, self.held = {}, 0
+        known, new = self.known, set()
+        for text in texts:
+            new.update(self.words(text))
+        new -= known.keys()
+        plain = [word for word in new if _PLAIN.fullmatch(word)] if self.by_parts else []
+        whole = list(new.difference(plain))
+        for word in plain:
+            parts = _PARTS.findall(word)
+            for part in parts:
+                if part not in known:
+                    self._remember(part, self._part_ids(part))
+            if len(parts) > 1:
+                self._remember(word, b"".join([known[part] for part in parts]))
+        for at in range(0, len(whole), CALL_WORDS):
+            words = whole[at:at + CALL_WORDS]
+            for word, ids in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
+                self._remember(word, np.array(ids.ids, self.dtype).tobytes())
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a text of the block learnt last, and the end id."""
-        return b"".join(map(self.known.__getitem__, text.split())) + self.end
+        return b"".join(map(self.known.__getitem__, self.words(text))) + self.end
 
 
 @lru_cache(maxsize=1)
@@ -102,10 +149,10 @@ def _write(folder: str, tokenizer, end_id: int, length: int):
                 writer = pa.ipc.new_file(sink, schema)
             docs.append(batch.column(0))
             for _, data, offsets in text_blocks(batch.column(1)):
-                # White space between texts: their last and first words would else be read as one.
-                encoder.learn(b" ".join(data[start:end].tobytes() for start, end in zip(offsets[:-1], offsets[1:])))
-                for start, end in zip(offsets[:-1], offsets[1:]):
-                    ids = encoder.encode(data[start:end].tobytes())
+                texts = [data[start:end].tobytes() for start, end in zip(offsets[:-1], offsets[1:])]
+                encoder.learn(texts)
+                for text in texts:
+                    ids = encoder.encode(text)
                     sizes.append(len(ids) // width)
                     waiting.append(ids)
                     held += len(ids)
@@ -190,7 +237,8 @@ def read_documents(files: DataFrame) -> DataFrame:
     """
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"), "part")
-    return (placed.repartition(F.col("part")).select("path", "first")
+    # A stated number of partitions is kept, so the files are read side by side.
+    return (placed.repartitionByRange(max(1, files.count()), "part").select("path", "first")
             .mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
