@@ -2,9 +2,11 @@
 
 Two codebooks, one for each half of the unit vectors, form a grid of cells. A
 vector lies in the cell of its nearest code words. It is then compared with
-the vectors of its own and nearby cells, nearest first. The visit ends where even
-the nearest point of the next cell is further away than a link allows, so
-the recall is one.
+the vectors of its own and nearby cells. The cells come from a multi-sequence
+traversal: the code words of each half are sorted by distance, and a heap gives their pairs in order
+of the total. The traversal ends where even the nearest point of the next cell is further
+away than a link allows, so the recall is one. The grid is as fine as the label's number of vectors asks
+for, so a small label is a single cell.
 
 Equal vectors are compared once, with the number of their copies.
 """
@@ -12,6 +14,7 @@ Equal vectors are compared once, with the number of their copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -23,10 +26,12 @@ from fleetscope.llm.components import components
 from fleetscope.llm.vectors import matrix, unit, usable
 from fleetscope.session import WorkTables
 
-#: Code words per half, and the most vectors that the codebooks are fitted on.
+#: Most code words per half, and the most vectors that the codebooks are fitted on.
 CODE_WORDS, FIT_VECTORS = 16, 20_000
 #: Vectors that a task holds at once on each side of a comparison.
 BLOCK_ROWS = 2_000
+#: Vectors that a task places in cells at once.
+SLICE_ROWS = 256
 
 
 def fit_codebook(points: np.ndarray, words: int, steps: int = 10) -> np.ndarray:
@@ -60,14 +65,27 @@ def least_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return bound
 
 
+def nearest_cells(first: np.ndarray, second: np.ndarray, limit: float) -> Iterator[int]:
+    """Cells of the grid in ascending order of ``first[i] + second[j]``, up to ``limit``."""
+    rows, columns = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
+    heap = [(first[rows[0]] + second[columns[0]], 0, 0)]
+    while heap:
+        total, i, j = heappop(heap)
+        if total > limit:
+            return
+        yield rows[i] * len(columns) + columns[j]
+        if j == 0 and i + 1 < len(rows):
+            heappush(heap, (first[rows[i + 1]] + second[columns[0]], i + 1, 0))
+        if j + 1 < len(columns):
+            heappush(heap, (first[rows[i]] + second[columns[j + 1]], i, j + 1))
+
+
 def cells_to_visit(unit_rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], radius: float) -> Iterator[np.ndarray]:
     """Per vector, the cells that can hold a vector within ``radius``, nearest first."""
     half = unit_rows.shape[1] // 2
     first, second = least_distances(unit_rows[:, :half], books[0]), least_distances(unit_rows[:, half:], books[1])
     for a, b in zip(first, second):
-        total = (a[:, None] ** 2 + b ** 2).reshape(-1)
-        near = np.flatnonzero(total <= radius * radius + 1e-9)
-        yield near[np.argsort(total[near], kind="stable")]
+        yield np.fromiter(nearest_cells(a * a, b * b, radius * radius + 1e-9), np.int64)
 
 
 def home_cell(unit_rows: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -75,23 +93,28 @@ def home_cell(unit_rows: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np
     return _squares(unit_rows[:, :half], books[0]).argmin(axis=1) * len(books[1]) + _squares(unit_rows[:, half:], books[1]).argmin(axis=1)
 
 
-def _place(books: dict[int, tuple], radius: float, visit: bool):
+def _place(books: dict[tuple[int, int], tuple], radius: float, visit: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for size, group in rows.groupby(rows["embedding"].map(len)):
-                if size not in books:  # a length that the fitted sample lacks is one cell
-                    yield group.assign(size=size, cell=0, at_home=True)
-                    continue
-                units = unit(matrix(group["embedding"]))
-                own = home_cell(units, books[size])
-                if visit:
-                    # Of two cells, the vectors of the one with the lower number visit the other.
-                    cells = [c[c >= home] for c, home in zip(cells_to_visit(units, books[size], radius), own)]
-                    times = [len(c) for c in cells]
-                    group, cells = group.loc[group.index.repeat(times)], np.concatenate(cells)
-                    yield group.assign(size=size, cell=cells, at_home=cells == np.repeat(own, times))
-                else:
-                    yield group.assign(size=size, cell=own, at_home=True)
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):
+                rows = batch.iloc[at:at + SLICE_ROWS]
+                for grid, group in rows.groupby([rows["embedding"].map(len), "words"]):
+                    yield from place(grid, group.drop(columns="words"))
+
+    def place(grid: tuple[int, int], group: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        size = grid[0]
+        if grid not in books:  # a small label, or a length that the fitted sample lacks, is one cell
+            yield group.assign(size=size, cell=0, at_home=True)
+            return
+        units = unit(matrix(group["embedding"]))
+        own = home_cell(units, books[grid])
+        if not visit:
+            yield group.assign(size=size, cell=own, at_home=True)
+            return
+        # Of two cells, the vectors of the one with the lower number visit the other.
+        cells = [c[c >= home] for c, home in zip(cells_to_visit(units, books[grid], radius), own)]
+        times, cells = [len(c) for c in cells], np.concatenate(cells)
+        yield group.loc[group.index.repeat(times)].assign(size=size, cell=cells, at_home=cells == np.repeat(own, times))
 
     return run
 
@@ -151,16 +174,22 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> Da
     key = ["mark", "label", "embedding"]
     classes = tables.save(good.groupBy(*key).agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies")), "classes")
 
-    sample = classes.select("embedding", "vec").orderBy(F.xxhash64("vec"), "vec").limit(FIT_VECTORS).toArrow().to_pandas()
+    # Code words per half, so that a cell holds about one block of its label.
+    words = F.least(F.lit(CODE_WORDS), F.ceil(F.sqrt(F.count("*") / BLOCK_ROWS))).cast("int")
+    grids = tables.save(classes.groupBy("label").agg(words.alias("words")), "grids")
+    counts = [row.words for row in grids.filter("words > 1").select("words").distinct().collect()]
+
+    sample = classes.select("embedding", "vec").orderBy(F.xxhash64("vec"), "vec").limit(FIT_VECTORS if counts else 0).toArrow().to_pandas()
     books = {}
     for size, group in sample.groupby(sample["embedding"].map(len)):
-        if size > 1:
-            units = unit(matrix(group["embedding"]))
-            books[size] = (fit_codebook(units[:, :size // 2], CODE_WORDS), fit_codebook(units[:, size // 2:], CODE_WORDS))
+        units = unit(matrix(group["embedding"]))
+        for n in counts if size > 1 else []:
+            books[size, n] = (fit_codebook(units[:, :size // 2], n), fit_codebook(units[:, size // 2:], n))
     radius = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
 
     plain = classes.select("vec", "label", "embedding", "copies")
     schema = plain.schema.simpleString()[len("struct<"):-1] + ",size:int,cell:int,at_home:boolean"
+    plain = plain.join(grids, "label").select(*plain.columns, "words")
     homes = plain.mapInPandas(_place(books, radius, visit=False), schema)
     visitors = plain.mapInPandas(_place(books, radius, visit=True), schema)
     found = tables.save(compare_blocks(homes, visitors, ["label", "size", "cell"], ("vec", "vec"), BLOCK_ROWS,
