@@ -24,8 +24,8 @@ from fleetscope.llm.blocks import compare_blocks
 from fleetscope.llm.vectors import matrix, usable
 from fleetscope.session import WorkTables
 
-SHARD_ROWS = 50_000
-QUERY_ROWS = 500
+SHARD_ROWS = 20_000
+QUERY_ROWS = 5_000
 LEAF_ROWS = 128
 #: Measured recall of the 20 nearest: see tests.
 RELAX = 1.2
@@ -41,7 +41,7 @@ class VantageTree:
         by_point = np.argsort(owner, kind="stable")
         starts = np.searchsorted(owner[by_point], np.arange(len(points) + 1))
         self.ids = [vec_ids[order[by_point[a:min(b, a + ids)]]] for a, b in zip(starts[:-1], starts[1:])]
-        self.points = points
+        self.points, self.least = points, np.array([ids[0] for ids in self.ids])
         squares = (points * points).sum(axis=1)
         self.square = squares.max()
         full = np.column_stack([points, np.sqrt(self.square - squares)])
@@ -64,16 +64,27 @@ class VantageTree:
         return len(self.nodes) - 1
 
     def nearest(self, queries: np.ndarray, count: int, relax: float) -> np.ndarray:
-        """Indexes of the ``count`` nearest points of each query (-1 where there are fewer)."""
+        """Indexes of the ``count`` nearest points of each query (-1 where there are fewer), ties to the smaller first id.
+
+        Matrix products round differently from place to place, so they only tell which
+        points may be near enough. Those are ranked by ``inner_products``.
+        """
         best = np.full((len(queries), count), -np.inf)
         found = np.full((len(queries), count), -1)
         lengths = (queries * queries).sum(axis=1) + self.square
 
+        slack = 1e-10 * np.sqrt((queries * queries).sum(axis=1) * self.square)
+
         def visit(members: np.ndarray, who: np.ndarray) -> None:
-            scores = np.column_stack([best[who], queries[who] @ self.points[members].T])
-            places = np.column_stack([found[who], np.broadcast_to(members, (len(who), len(members)))])
-            top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-            best[who], found[who] = np.take_along_axis(scores, top, axis=1), np.take_along_axis(places, top, axis=1)
+            row, column = np.nonzero(queries[who] @ self.points[members].T >= (best[who].min(axis=1) - slack[who])[:, None])
+            owner, point = who[row], members[column]
+            who = np.unique(owner)
+            score = np.concatenate([best[who].reshape(-1), inner_products(queries[owner], self.points[point])])
+            owner, point = np.concatenate([np.repeat(who, count), owner]), np.concatenate([found[who].reshape(-1), point])
+            order = np.lexsort((self.least[point], -score, owner))
+            starts = np.searchsorted(owner[order], who)
+            kept = order[(starts[:, None] + np.arange(count)).reshape(-1)]
+            best[who], found[who] = score[kept].reshape(-1, count), point[kept].reshape(-1, count)
 
         def away(node: tuple, who: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(lengths[who] - 2 * queries[who] @ node[0][:-1], 0))
@@ -99,7 +110,7 @@ class VantageTree:
             distance = away(node, who)
             for side, gap in ((node[3], distance - node[1]), (node[4], node[2] - distance)):
                 reach = np.sqrt(np.maximum(lengths[who] - 2 * best[who].min(axis=1), 0))
-                part = who[relax * gap <= reach + 1e-9]
+                part = who[relax * gap <= reach + 1e-7 * np.sqrt(lengths[who])]
                 if len(part):
                     search(side, part)
 
