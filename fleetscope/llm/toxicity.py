@@ -39,19 +39,77 @@ _SEPARATOR[[ord(c) for c in ".-_*"]] = True
 _BEGINS = np.uint64(0xA0761D6478BD642F)
 
 
+#: Letters that a corpus' trigrams are counted over, after the word boundary: a to z, and small Latin-1 letters.
+#: So there are at most 60 ** 3 trigrams, whatever the corpus.
+ALPHABET = "^abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: A corpus' trigrams weigh as much as this many in all, so its size doesn't change what the lexicon's words weigh.
+CORPUS_WEIGHT = 1_000_000
+
+
+def _letter_codes() -> tuple[np.ndarray, np.ndarray]:
+    """Place in ALPHABET of single bytes, and of the second bytes of two-byte letters that start with 0xC3."""
+    single, double = np.zeros(256, np.uint8), np.zeros(256, np.uint8)
+    for code, letter in enumerate(ALPHABET[1:], 1):
+        for form in {letter, letter.upper()}:
+            found = form.encode()
+            if len(found) == 1:
+                single[found[0]] = code
+            elif len(found) == 2 and found[0] == 0xC3:
+                double[found[1]] = code
+    return single, double
+
+
+_SINGLE, _DOUBLE = _letter_codes()
+
+
+def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(trigram, times) of the words of a column of texts; a trigram is the number of its three places in ALPHABET."""
+    size = len(ALPHABET)
+    times = np.zeros(size ** 3, np.int64)
+    for batch in batches:
+        for _, data, offsets in text_blocks(batch.column(0)):
+            codes, lead = _SINGLE[data], np.flatnonzero(data[:-1] == 0xC3)
+            codes[lead + 1] = _DOUBLE[data[lead + 1]]
+            kept = np.ones(len(codes), bool)
+            kept[lead] = False
+            cuts = np.zeros(len(codes), bool)  # words don't run on from one text to the next
+            starts = offsets[1:-1][offsets[1:-1] < len(codes)]
+            cuts[starts] = True
+            codes = np.insert(codes[kept], np.flatnonzero(cuts[kept]), 0)
+            codes = np.concatenate([[0], codes, [0]]).astype(np.int32)
+            codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
+            number = (codes[:-2] * size + codes[1:-1]) * size + codes[2:]
+            times += np.bincount(number[codes[1:-1] > 0], minlength=size ** 3)
+    seen = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(times[seen])], names=["trigram", "times"])
+
+
 @dataclass
 class LetterModel:
     """Character trigrams of words, smoothed by their bigrams and single characters."""
 
     counts: Counter = field(default_factory=Counter)
 
+    def _add(self, before: str, char: str, times: float) -> None:
+        for part in (before + char, before[1] + char, char, "", before + "?", before[1] + "?"):
+            self.counts[part] += times
+
     def learn(self, word: str, times: float) -> None:
         word = f"^^{word}^"
         for k in range(2, len(word)):
-            for part in (word[k - 2:k + 1], word[k - 1:k + 1], word[k], ""):
-                self.counts[part] += times
-            self.counts[word[k - 2:k] + "?"] += times
-            self.counts[word[k - 1] + "?"] += times
+            self._add(word[k - 2:k], word[k], times)
+
+    @classmethod
+    def of_corpus(cls, trigrams: np.ndarray, times: np.ndarray) -> "LetterModel":
+        """A model from what ``count_letters`` found in a whole corpus."""
+        model, size = cls(), len(ALPHABET)
+        weight = CORPUS_WEIGHT / max(CORPUS_WEIGHT, int(times.sum()))
+        for number, n in zip(trigrams.tolist(), (times * weight).tolist()):
+            a, b, c = (ALPHABET[number // size ** 2], ALPHABET[number // size % size], ALPHABET[number % size])
+            model._add(a + b, c, n)
+            if a == "^":
+                model._add("^^", b, n)  # every word starts once, whatever follows its first letter
+        return model
 
     def chance(self, before: str, char: str) -> float:
         single = (self.counts[char] + 0.1) / (self.counts[""] + 30)
@@ -212,8 +270,12 @@ def _lexicon(docs: np.ndarray, keys: np.ndarray, labels: np.ndarray, least_docum
     return np.array(found, np.uint64)[order], np.array(weights, float)[order]
 
 
-def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Lexicon, character model and logistic function from labelled texts (1: toxic)."""
+def fit(texts: pa.Array, labels: np.ndarray, letters: LetterModel | None = None) -> ToxicityModel:
+    """Lexicon and logistic function from labelled texts (1: toxic).
+
+    ``letters`` is the character model of the whole corpus; without one, it is counted on
+    the words of ``texts``. Words of the lexicon are added to either.
+    """
     labels = np.asarray(labels, dtype=int)
     keys, docs = [np.zeros((len(BEGINNINGS) + 1, 0), np.uint64)], [np.zeros(0, np.int64)]
     words: Counter = Counter()
@@ -226,7 +288,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         docs.append(doc[order[once]] + first)
     for text in filter(None, texts.to_pylist()):
         words.update(text.lower().split())
-    model = ToxicityModel(LetterModel(), *_lexicon(np.concatenate(docs), np.concatenate(keys, axis=1), labels), np.array([-3.0, 1.0]))
+    model = ToxicityModel(letters or LetterModel(), *_lexicon(np.concatenate(docs), np.concatenate(keys, axis=1), labels), np.array([-3.0, 1.0]))
 
     plain = [w.strip(".,;:!?\"'()") for w in words]
     plain = [w for w in plain if w.isalpha()]
@@ -234,7 +296,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     _, block_keys, _ = word_keys(np.frombuffer(block, np.uint8), np.array([0, len(block)]))
     marks = model.weight(block_keys) if plain else []
     for word, mark in zip(plain, marks):
-        model.letters.learn(word, 50.0 if mark else 1.0)
+        if mark or letters is None:
+            model.letters.learn(word, 50.0 if mark else 1.0)
 
     x, y = np.column_stack([np.ones(len(labels)), np.log1p(model.totals(texts))]), labels
     slope = np.zeros(2)
@@ -258,14 +321,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     """Toxicity of every document of ``docs`` (doc_id, text), learnt from ``labels`` (doc_id, toxic: 1 or 0).
 
     Returns doc_id, held_out (in the fold that is never learnt from), score (chance
-    of label 1) and predicted (1 if score >= ``toxic``). The model is fitted on up
-    to ``limit`` labelled documents. Null and empty texts score as texts without a
+    of label 1) and predicted (1 if score >= ``toxic``). Lexicon and logistic function are fitted on up
+    to ``limit`` labelled documents; the character model is counted over all documents. Null and empty texts score as texts without a
     toxic word. Null labels and labels without a document are ignored; without
     any label, every score is 0.5. Repeated rows score alike, and an empty table gives
     an empty result.
     """
     sample = labelled_sample(docs, labels, "toxic", folds, held_out, limit).toArrow().to_pandas()
-    model = fit(pa.array(sample["text"], pa.string()), sample["label"].to_numpy())
+    counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count_letters, "trigram int, times long")
+              .groupBy("trigram").agg(F.sum("times").alias("times")).orderBy("trigram").toArrow().to_pandas())
+    letters = LetterModel.of_corpus(counts["trigram"].to_numpy(), counts["times"].to_numpy())
+    model = fit(pa.array(sample["text"], pa.string()), sample["label"].to_numpy(), letters)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         _score(shared), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
