@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.llm import language, mixing, packing, quality, secrets, text_duplicates, token_files, toxicity, vector_duplicates, vector_search
+from fleetscope.llm import language, mixing, packing, phrases, quality, ranked_search, secrets, text_duplicates, token_counts, token_files, toxicity, vector_duplicates, vector_search
 from fleetscope.sources.tables import read_table
 
 
@@ -68,3 +68,22 @@ def token_index(spark: SparkSession, tables_dir: str, tokenizer_path: str | None
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of secrets in every document."""
     return secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Tokens of every document.
+
+    The model file defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), path)
