@@ -31,7 +31,7 @@ SAMPLE, SAFETY = 8, 0.4
 #: Bits of the bitmap of proposed phrases (4 MB).
 FILTER_BITS = 25
 #: Distinct phrases whose counts a task holds before it passes them on.
-HELD_PHRASES = 2_000_000
+HELD_PHRASES = 1_000_000
 #: Language of texts that name none.
 UNKNOWN = "und"
 
@@ -153,8 +153,8 @@ def _count(proposed, before, sizes: range, most_held: int):
     return run
 
 
-def _name(frequent, most_held: int):
-    """(phrase, lang, text) of the phrases in ``frequent``, once for every stretch of texts that a task holds."""
+def _name(frequent, wanted, most_held: int):
+    """(phrase, lang, text) of the phrases in ``wanted``, some of ``frequent``, once for every stretch of texts that a task holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for batch in batches:
@@ -162,9 +162,12 @@ def _name(frequent, most_held: int):
                 rows: list[tuple] = []
                 new = [seen]
                 docs, firsts = np.unique(block.languages, return_index=True)
-                for number, doc in zip(_numbered(docs, 0).tolist(), firsts.tolist()):
-                    rows.append((number, names[doc], ""))
-                for size, at, phrases, known in block.levels(frequent.value, LONGEST):
+                for number, doc in zip(_numbered(docs, 0), firsts.tolist()):
+                    if number not in seen:
+                        rows.append((int(number), names[doc], ""))
+                new.append(np.setdiff1d(_numbered(docs, 0), seen))
+                for size, at, phrases, _ in block.levels(frequent.value, LONGEST):
+                    known = wanted.value.holds(phrases)
                     found, first = np.unique(phrases[known], return_index=True)
                     fresh = np.isin(found, seen, assume_unique=True, invert=True)
                     new.append(found[fresh])
@@ -182,29 +185,48 @@ def _name(frequent, most_held: int):
     return run
 
 
-def frequent_phrases(docs: DataFrame, least: int, tables: WorkTables, longest: int = LONGEST) -> DataFrame:
-    """(phrase, times) of all phrases of up to ``longest`` words that ``docs`` (doc_id, lang, text) hold ``least`` times or more.
+def _names(frequent: DataFrame, samples: list[DataFrame], tables: WorkTables) -> DataFrame:
+    """(phrase, name: lang and text) of every row of ``frequent``.
+
+    Most phrases are found in the first of ``samples``, a small part of the texts, so few tasks
+    name the same one. The next is only searched for those that are still without a name.
+    """
+    spark = frequent.sparkSession
+    known = spark.sparkContext.broadcast(Bitmap.of(frequent))
+    left, named = frequent.select("phrase"), None
+    for k, texts in enumerate(samples):
+        wanted = spark.sparkContext.broadcast(Bitmap.of(left)) if k else known
+        found = tables.save(texts.mapInArrow(_name(known, wanted, HELD_PHRASES), "phrase long, lang string, text string")
+                            .join(left, "phrase", "left_semi").groupBy("phrase").agg(F.min(F.struct("lang", "text")).alias("name")), f"named-{k}")
+        named = found if named is None else named.unionByName(found)
+        left = tables.save(left.join(found, "phrase", "left_anti"), f"unnamed-{k}")
+        if left.isEmpty():
+            break
+    return named
+
+
+def frequent_phrases(docs: DataFrame, sample: DataFrame, least: int, tables: WorkTables, longest: int = LONGEST) -> DataFrame:
+    """(phrase, times) of all phrases of up to ``longest`` words that ``docs`` (lang, text) hold ``least`` times or more.
+
+    ``sample`` is one in SAMPLE of their rows. The result doesn't depend on it, only the number of passes does.
 
     phrase is a number whose last three bits are the phrase's size; size 0 stands for all words of a language.
     """
     spark = docs.sparkSession
-    texts = docs.select("lang", "text")
 
     def count(rows: DataFrame, sizes: range, proposed: Bitmap | None, before: Bitmap | None = None) -> DataFrame:
         share = [bits and spark.sparkContext.broadcast(bits) for bits in (proposed, before)]
         return rows.mapInArrow(_count(*share, sizes, HELD_PHRASES), "phrase long, times long").groupBy("phrase").agg(F.sum("times").alias("times"))
 
     # The sample proposes phrases, one size after the other.
-    sample = tables.save(docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("lang", "text"), "sample")
     enough = max(2, int(SAFETY * least / SAMPLE))
     proposals = bits = None
     for size in range(1, longest):
         found = tables.save(count(sample, range(size, size + 1), bits).filter(F.col("times") >= enough).select("phrase"), f"proposed-{size}")
         proposals = found if proposals is None else proposals.unionByName(found)
         bits = Bitmap.of(proposals)
-    tables.drop("sample")
 
-    frequent = tables.save(count(texts, range(1, longest + 1), bits).filter(F.col("times") >= least), "frequent-0")
+    frequent = tables.save(count(docs, range(1, longest + 1), bits).filter(F.col("times") >= least), "frequent-0")
     failures, step = frequent, 0
     while True:
         # Phrases of the border that turned out frequent; the longest have no longer ones to propose.
@@ -215,7 +237,7 @@ def frequent_phrases(docs: DataFrame, least: int, tables: WorkTables, longest: i
         step += 1
         proposals, before = proposals.unionByName(failures), bits
         bits = Bitmap.of(proposals)
-        failures = tables.save(count(texts, range(2, longest + 1), bits, before).filter(F.col("times") >= least), f"frequent-{step}")
+        failures = tables.save(count(docs, range(2, longest + 1), bits, before).filter(F.col("times") >= least), f"frequent-{step}")
         frequent = frequent.unionByName(failures)
 
 
@@ -242,11 +264,10 @@ def collocations(docs: DataFrame, least: int = 100, count: int = 2_000) -> DataF
     """
     tables = WorkTables(docs.sparkSession, "phrases")
     docs = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    frequent = frequent_phrases(docs, least, tables)
-    bits = docs.sparkSession.sparkContext.broadcast(Bitmap.of(frequent))
-    named = (docs.select("lang", "text").mapInArrow(_name(bits, HELD_PHRASES), "phrase long, lang string, text string")
-             .groupBy("phrase").agg(F.min(F.struct("lang", "text")).alias("name")))
-    phrases = tables.save(frequent.join(named, "phrase").select(
+    texts = docs.select("lang", "text")
+    sample = tables.save(docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("lang", "text"), "sample")
+    frequent = frequent_phrases(texts, sample, least, tables)
+    phrases = tables.save(frequent.join(_names(frequent, [sample, texts], tables), "phrase").select(
         "name.lang", F.col("name.text").alias("phrase"), F.col("phrase").bitwiseAND(7).cast("int").alias("size"), F.col("times").alias("a")), "phrases")
 
     found = phrases.filter("size > 1").withColumn("words", F.split("phrase", " "))
