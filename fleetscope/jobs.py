@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from fleetscope.operators import clean
 from fleetscope.operators.convert import convert_typed as _convert_typed
 from fleetscope.operators.dedup import first_wins
+from fleetscope.operators.snapshots import SnapshotStore
 from fleetscope.operators.store import ReadingStore
 from fleetscope.plans import arrivals as A
-from fleetscope.plans import fleet, ingest, lookups, stats, summaries
+from fleetscope.plans import fleet, history, ingest, lookups, recovery, stats, summaries
 from fleetscope.schema import CSV_REQUIRED, LOOKUP_CAP, MESSAGE_FIELDS
-from fleetscope.session import new_work_dir
+from fleetscope.session import materialize, new_work_dir
 from fleetscope.sources import csv_export, deliveries, messages
 from fleetscope.sources import tables as T
 
@@ -165,6 +166,24 @@ def csv_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
     return ingest.ingest_exports(target, exports, ingest.input_id("csv", exports), time_mode=time_mode, ingest_time=ingest_time)
 
 
+def live_replay_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the export files as live telemetry: each record is stored under the second its file was closed.
+
+    So the records of one series in one file share a key, and only the first is stored. How many
+    storable records each file loses this way is written to ``<root>/shared_keys``.
+    """
+    target = ingest.IngestTarget(spark, root or new_work_dir(spark, "live-replay"), [T.table_path(tables_dir, "gpu_metrics")])
+    exports = T.metric_exports(spark, tables_dir)
+    batch_id = ingest.input_id("live", exports)
+    stored = ingest.ingest_exports(target, exports, batch_id, time_mode=A.TIME_INGEST, ingest_time=F.col("exported_at"))
+    storable = A.stored_shape(spark.read.parquet(target.staging_path(batch_id)), "file_name", "record_no")
+    winners = first_wins(storable, ["file_name", "record_no"]).groupBy("file_name").agg(F.count("*").alias("_first"))
+    lost = storable.groupBy("file_name").agg(F.count("*").alias("storable")).join(winners, "file_name", "left") \
+        .select("file_name", "storable", (F.col("storable") - F.coalesce("_first", F.lit(0))).alias("lost"))
+    lost.write.mode("overwrite").parquet(f"{target.root}/shared_keys")
+    return stored
+
+
 # -- publish bodies -------------------------------------------------------------
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,6 +261,37 @@ def delivery_ingest(spark: SparkSession, tables_dir: str, root: str | None = Non
     return ingest.ingest_deliveries(target, responses, ingest.input_id("delivery", responses))
 
 
+def outage_backfill(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the readings that only failed database writes held; return the rows stored.
+
+    Totals of messages and writes are written to ``<root>/write_totals``.
+    """
+    root = (root or new_work_dir(spark, "outage-backfill")).rstrip("/")
+    store = ReadingStore(spark, f"{root}/gpu_metrics", [T.table_path(tables_dir, "gpu_metrics")])
+    lost, totals = recovery.lost_readings(T.consume_responses(spark, tables_dir), T.poll_writes(spark, tables_dir))
+    totals.write.mode("overwrite").parquet(f"{root}/write_totals")
+    return store.insert_if_absent(lost, ["poll_id", "position"], "backfill")
+
+
+def store_compact(spark: SparkSession, tables_dir: str, root: str | None = None, batches: int = 8) -> DataFrame:
+    """Load gpu_metrics and the deliveries, the latter in many small batches, then compact the store and return all of it.
+
+    The folders, files and bytes before and after are written to ``<root>/compactions``.
+    """
+    root = (root or new_work_dir(spark, "store-compact")).rstrip("/")
+    store = SnapshotStore(spark, f"{root}/gpu_metrics")
+    store.insert(T.gpu_metrics(spark, tables_dir).withColumn("_pos", F.monotonically_increasing_id()), ["_pos"])
+    delivered = materialize(A.delivery_candidates(T.consume_responses(spark, tables_dir)), "deliveries")
+    bounds = delivered.agg(F.percentile_approx("poll_id", [k / batches for k in range(1, batches)])).first()[0] or []
+    edges = [None, *sorted(set(bounds)), None]
+    for low, high in zip(edges, edges[1:]):
+        part = delivered if low is None else delivered.filter(F.col("poll_id") > low)
+        store.insert(part if high is None else part.filter(F.col("poll_id") <= high), ["poll_id", "position"])
+    report = store.compact()
+    spark.createDataFrame([report]).write.mode("append").parquet(f"{root}/compactions")
+    return store.read()
+
+
 def ordered_batch_replay(spark: SparkSession, tables_dir: str, poll_groups: int = 4,
                          root: str | None = None) -> DataFrame:
     """The store after applying the polls in order, group by group."""
@@ -284,6 +334,26 @@ def unified_ingest(spark: SparkSession, tables_dir: str, root: str | None = None
     return ingest.ingest_all(target, *inputs, batch_id)
 
 
+def ingest_then_serve(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_CAP, root: str | None = None) -> DataFrame:
+    """Load all three arrival paths into one store, then answer every logged lookup from that store.
+
+    Known devices come from the device list in ``<root>/devices``, which starts with those of
+    gpu_metrics and gains those of the new rows. Also written: the ordered list
+    (``<root>/listing``) and each answer's ranked entries (``<root>/entries``).
+    """
+    root = (root or new_work_dir(spark, "ingest-then-serve")).rstrip("/")
+    devices = f"{root}/devices"
+    lookups.write_inventory(lookups.gpu_inventory(T.gpu_metrics(spark, tables_dir)), devices)
+    known = lookups.update_inventory(devices, unified_ingest(spark, tables_dir, root))
+    lookups.list_gpus(known).write.mode("overwrite").parquet(f"{root}/listing")
+
+    stored = ReadingStore(spark, f"{root}/gpu_metrics", [T.table_path(tables_dir, "gpu_metrics")]).read()
+    requests = T.lookup_requests(spark, tables_dir)
+    statuses = materialize(lookups.request_status(requests, stored, inventory=known), "lookup-statuses")
+    lookups.telemetry_batch(requests, stored, cap, statuses=statuses).write.mode("overwrite").parquet(f"{root}/entries")
+    return lookups.served_answers(statuses, spark.read.parquet(f"{root}/entries"))
+
+
 # -- stored readings and lookups ------------------------------------------------------
 
 def telemetry_range(spark: SparkSession, tables_dir: str, device_id: str = SHOWN_DEVICE,
@@ -356,6 +426,16 @@ def answer_lookups(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_CAP,
     return written.select("request_id", "id", "status", "count")
 
 
+def latest_values_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every logged lookup, the newest value of each of the device's metrics when the request arrived."""
+    return history.latest_values(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir))
+
+
+def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stay of every device in a host's slot."""
+    return history.device_history(T.gpu_metrics(spark, tables_dir))
+
+
 def request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals over all logged lookups."""
     ans = lookups.request_status(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir))
@@ -506,6 +586,12 @@ def stream_delivery_ingest(spark: SparkSession, tables_dir: str, root: str | Non
     return S.stream_delivery_ingest(spark, tables_dir, root or _stream_root(spark, "stream-deliveries"))
 
 
+def stream_unified_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All three arrival paths as concurrent streams into one store; the rows they stored."""
+    from fleetscope.streaming import jobs as S
+    return S.stream_unified_ingest(spark, tables_dir, root or _stream_root(spark, "stream-unified"))
+
+
 def stream_metrics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Consumed, rejected and written totals of the delivery stream."""
     from fleetscope.streaming import jobs as S

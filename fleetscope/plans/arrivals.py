@@ -160,24 +160,27 @@ def delivery_candidates(responses: DataFrame) -> DataFrame:
 ORDER_TYPE = "struct<at:timestamp,path:int,name:string,pos:bigint,sub:int>"
 
 
-def unify_staged(csv_rows: DataFrame, arrival: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Storable rows of the three classified paths, with one arrival order.
+# Arrival paths, in the order that ties go, with what places a row in its path.
+PATHS = {"csv": ("exported_at", "file_name", "record_no", None),
+         "queue": ("arrived_at", None, "arrival_id", None),
+         "delivery": ("polled_at", None, "poll_id", "position")}
+
+
+def in_arrival_order(rows: DataFrame, path: str) -> DataFrame:
+    """Storable rows of one classified path, with their place in the arrival order of all paths.
 
     The order is (arrival instant, path, then the path's own position): the
     file's exported_at, the body's arrived_at or the poll's polled_at; ties go
     to CSV, then publish bodies, then deliveries.
     """
-    csv = stored_shape(csv_rows, "exported_at", "file_name", "record_no").select(
-        *STORED_COLUMNS, F.struct(F.col("exported_at"), F.lit(0), F.col("file_name"),
-                                  F.col("record_no"), F.lit(0)).alias("_order"))
-    msg = stored_shape(arrival, "arrived_at", "arrival_id").select(
-        *STORED_COLUMNS, F.struct(F.col("arrived_at"), F.lit(1), F.lit(""),
-                                  F.col("arrival_id"), F.lit(0)).alias("_order"))
-    dlv = stored_shape(delivery, "polled_at", "poll_id", "position").select(
-        *STORED_COLUMNS, F.struct(F.col("polled_at"), F.lit(2), F.lit(""),
-                                  F.col("poll_id"), F.col("position")).alias("_order"))
-    parts = [p.withColumn("arrival_order", F.col("_order").cast(ORDER_TYPE)).drop("_order")
-             for p in (csv, msg, dlv)]
+    at, name, pos, sub = PATHS[path]
+    order = F.struct(F.col(at), F.lit(list(PATHS).index(path)), F.col(name) if name else F.lit(""), F.col(pos), F.col(sub) if sub else F.lit(0))
+    return stored_shape(rows, *filter(None, PATHS[path])).select(*STORED_COLUMNS, order.cast(ORDER_TYPE).alias("arrival_order"))
+
+
+def unify_staged(csv_rows: DataFrame, arrival: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Storable rows of the three classified paths, with one arrival order."""
+    parts = [in_arrival_order(rows, path) for rows, path in zip((csv_rows, arrival, delivery), PATHS)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

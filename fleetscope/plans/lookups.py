@@ -221,6 +221,13 @@ def telemetry_envelope(requests: DataFrame, readings: DataFrame, cap: int = LOOK
     )
 
 
+def served_answers(statuses: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per request from its status and its capped entries: count, first_ts and last_ts, null unless the status is 200."""
+    found = entries.groupBy("request_id").agg(F.count("*").cast("int").alias("_n"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    count = F.when(F.col("status") == STATUS_OK, F.coalesce("_n", F.lit(0)))
+    return statuses.join(found, "request_id", "left").select("request_id", "id", "status", count.alias("count"), "first_ts", "last_ts")
+
+
 def envelope_json(envelopes: DataFrame) -> DataFrame:
     """The envelope as the API's JSON text ``{id, count, data}``, with request_id and status."""
     data = F.transform("data", lambda e: e.withField("timestamp", format_rfc3339(e["timestamp"])))
@@ -278,6 +285,12 @@ def write_inventory(inventory: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def update_inventory(path: str, new_readings: DataFrame) -> DataFrame:
+    """Publish the device list at ``path`` with the devices of ``new_readings`` added; the readings stored before aren't read."""
+    listed = read_inventory(new_readings.sparkSession, path)
+    return write_inventory(listed.unionByName(gpu_inventory(new_readings)).distinct(), path)
+
+
 def read_inventory(spark, path: str) -> DataFrame:
     """The last published device list at ``path``."""
     versions = spark.read.parquet(f"{path.rstrip('/')}/_versions")

@@ -40,7 +40,7 @@ def duckdb_rows(tables_dir: str, sql: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("gpu_metrics", "metric_exports", "queue_messages", "consume_responses", "lookup_requests"):
+    for name in ("gpu_metrics", "metric_exports", "queue_messages", "consume_responses", "poll_writes", "lookup_requests"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
