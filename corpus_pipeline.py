@@ -3,10 +3,16 @@
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. It is written as
 Parquet, and the next stage reads the copy. All stages but the last return the
 columns of ``documents``.
+
+Rows are told apart by a number of their own, not by doc_id. So a repeated doc_id stands for as many
+documents as it has rows, and rows without one are documents like any other. Null and empty texts have no
+language, and end with the first stage. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +24,24 @@ from fleetscope.llm.text_duplicates import near_duplicates
 from fleetscope.session import WorkTables, configure
 
 
+ROW = "_row_number"
+
+
+def _keep(spark: SparkSession, docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` returns the doc_id of, when it gets them with row numbers as doc_id."""
+    rows = WorkTables(spark, "numbered").save(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    chosen = choose(rows.withColumn("doc_id", F.col(ROW)).drop(ROW)).select(F.col("doc_id").alias(ROW))
+    return rows.join(chosen, ROW, "left_semi").select(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text in a known language."""
-    accepted = document_languages(docs).filter("accepted").select("doc_id").distinct()
-    return docs.join(accepted, "doc_id", "left_semi").select(*docs.columns)
+    return _keep(spark, docs, lambda rows: document_languages(rows).filter("accepted"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of every group of near-duplicates."""
+    return _keep(spark, docs, lambda rows: near_duplicates(rows).filter("kept"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
