@@ -56,7 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place all words in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, spare=0.1)
 
 
 STAGES = [

@@ -53,7 +53,7 @@ def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bins of 2,048 words that hold every document."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), spare=0.1)
 
 
 def token_index(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
