@@ -24,7 +24,7 @@ from fleetscope.operators.dedup import first_wins
 from fleetscope.operators.snapshots import SnapshotStore
 from fleetscope.operators.store import ReadingStore
 from fleetscope.plans import arrivals as A
-from fleetscope.plans import fleet, history, ingest, lookups, recovery, stats, summaries
+from fleetscope.plans import fleet, history, ingest, lookups, recovery, reports, stats, summaries
 from fleetscope.schema import CSV_REQUIRED, LOOKUP_CAP, MESSAGE_FIELDS
 from fleetscope.session import materialize, new_work_dir
 from fleetscope.sources import csv_export, deliveries, messages
@@ -436,6 +436,21 @@ def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.device_history(T.gpu_metrics(spark, tables_dir))
 
 
+def readings_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per device and instant, with a column per metric."""
+    return reports.readings_wide(T.gpu_metrics(spark, tables_dir))
+
+
+def energy_use(spark: SparkSession, tables_dir: str, max_hold: float = 3600.0) -> DataFrame:
+    """Energy that each device used per day."""
+    return reports.energy_use(T.gpu_metrics(spark, tables_dir), max_hold)
+
+
+def straggler_gpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's daily level of every metric, compared with the devices of its model."""
+    return reports.straggler_gpus(T.gpu_metrics(spark, tables_dir))
+
+
 def request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals over all logged lookups."""
     ans = lookups.request_status(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir))
