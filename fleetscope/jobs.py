@@ -397,15 +397,22 @@ def gpu_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.gpu_exists(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir))
 
 
-def telemetry_batch(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_CAP) -> DataFrame:
-    """The ranked readings of every valid logged lookup."""
-    return lookups.telemetry_batch(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir), cap)
+def _known_devices(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The device list kept at ``path``, as ``gpu_inventory_build`` writes it; without one, lookups scan all readings for known devices."""
+    return lookups.read_inventory(spark, path) if path else None
+
+
+def telemetry_batch(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_CAP, devices: str | None = None) -> DataFrame:
+    """The ranked readings of every valid logged lookup; ``devices`` is the path of a device list."""
+    return lookups.telemetry_batch(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir), cap,
+                                   inventory=_known_devices(spark, devices))
 
 
 def telemetry_envelope(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_CAP,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, devices: str | None = None) -> DataFrame:
     """The response envelope of every logged lookup; the JSON form is written alongside."""
-    env = lookups.telemetry_envelope(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir), cap)
+    env = lookups.telemetry_envelope(T.lookup_requests(spark, tables_dir), T.gpu_metrics(spark, tables_dir), cap,
+                                     _known_devices(spark, devices))
     out = out_dir or new_work_dir(spark, "telemetry-envelope")
     env.write.mode("errorifexists").parquet(f"{out}/envelopes")
     written = spark.read.parquet(f"{out}/envelopes")
@@ -414,12 +421,12 @@ def telemetry_envelope(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_C
 
 
 def answer_lookups(spark: SparkSession, tables_dir: str, cap: int = LOOKUP_CAP,
-                   out_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None, devices: str | None = None) -> DataFrame:
     """Status and capped count of every logged lookup; entries and totals are written alongside."""
     req = T.lookup_requests(spark, tables_dir)
     readings = T.gpu_metrics(spark, tables_dir)
     out = out_dir or new_work_dir(spark, "answer-lookups")
-    env = lookups.telemetry_envelope(req, readings, cap)
+    env = lookups.telemetry_envelope(req, readings, cap, _known_devices(spark, devices))
     env.write.mode("errorifexists").parquet(f"{out}/envelopes")
     written = spark.read.parquet(f"{out}/envelopes")
     lookups.request_stats(written).write.mode("errorifexists").parquet(f"{out}/totals")

@@ -189,9 +189,12 @@ def rank_ranges(statuses: DataFrame, readings: DataFrame, bucket_seconds: int =
 
 def telemetry_batch(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP,
                     statuses: DataFrame | None = None,
-                    bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
-    """Ranked, capped readings of every status-200 request: request_id, rank, entry columns."""
-    st = statuses if statuses is not None else request_status(requests, readings)
+                    bucket_seconds: int = RANK_BUCKET_SECONDS, inventory: DataFrame | None = None) -> DataFrame:
+    """Ranked, capped readings of every status-200 request: request_id, rank, entry columns.
+
+    Known devices come from ``inventory`` if given, which saves a pass over all readings; so with the other lookups below.
+    """
+    st = statuses if statuses is not None else request_status(requests, readings, inventory)
     ranges, ranked = rank_ranges(st, readings, bucket_seconds)
     wanted = ranges.filter(F.col("hi") > F.col("lo")).select(
         "request_id", F.col("id").alias("uuid"), "lo",
@@ -203,9 +206,10 @@ def telemetry_batch(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_
                        "model_name")
 
 
-def telemetry_envelope(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP) -> DataFrame:
+def telemetry_envelope(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP,
+                       inventory: DataFrame | None = None) -> DataFrame:
     """One envelope per request: request_id, id, status, count, data (never null)."""
-    st = materialize(request_status(requests, readings), "lookup-statuses")
+    st = materialize(request_status(requests, readings, inventory), "lookup-statuses")
     rows = telemetry_batch(requests, readings, cap, statuses=st)
     entry = F.struct(*[F.col(c) for c in ENTRY_COLUMNS])
     grouped = rows.groupBy("request_id").agg(
@@ -236,9 +240,9 @@ def envelope_json(envelopes: DataFrame) -> DataFrame:
 
 
 def answer_lookups(requests: DataFrame, readings: DataFrame, cap: int = LOOKUP_CAP,
-                   bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = RANK_BUCKET_SECONDS, inventory: DataFrame | None = None) -> DataFrame:
     """Status and capped count of every request: request_id, id, status, count."""
-    st = materialize(request_status(requests, readings), "lookup-statuses")
+    st = materialize(request_status(requests, readings, inventory), "lookup-statuses")
     ranges, _ = rank_ranges(st, readings, bucket_seconds)
     out = st.join(ranges.select("request_id", (F.col("hi") - F.col("lo")).alias("_n")), "request_id", "left")
     count = F.when(F.col("status") == STATUS_OK,

@@ -110,3 +110,14 @@ def test_status_from_inventory_equals_status_from_readings(spark, small_tables):
     a = L.request_status(req, readings)
     b = L.request_status(req, readings, inventory=inv)
     assert norm_rows(spark_rows(a)) == norm_rows(spark_rows(b))
+
+
+def test_lookups_take_known_devices_from_the_list(spark, tiny_tables, workdir):
+    """The same answers with a device list; a device missing from the list is unknown, although it has readings."""
+    path = os.path.join(workdir, "devices")
+    listed = jobs.gpu_inventory_build(spark, tiny_tables, path)
+    plain = norm_rows(spark_rows(jobs.answer_lookups(spark, tiny_tables)))
+    assert norm_rows(spark_rows(jobs.answer_lookups(spark, tiny_tables, devices=path))) == plain
+    assert norm_rows(spark_rows(jobs.telemetry_batch(spark, tiny_tables, devices=path))) == norm_rows(spark_rows(jobs.telemetry_batch(spark, tiny_tables)))
+    L.write_inventory(listed.limit(0), path)
+    assert {r.status for r in jobs.answer_lookups(spark, tiny_tables, devices=path).collect()} <= {400, 404}
