@@ -82,21 +82,18 @@ def export_files(exports: DataFrame, spread_input: bool = True) -> DataFrame:
     header_fields (count of header names), one ``_idx_<name>`` position per
     required column, and ``records`` (the raw data records, in file order).
     """
-    recs = _split_records(F.col("body"))
     first = F.regexp_replace(
         F.regexp_extract(F.col("body"), r"\A(?:\r?\n)*+(" + RECORD_PATTERN + ")", 1),
         r"(?:\r?\n|\r)\z", "",
     )
     source = spread(exports, "file_name") if spread_input else exports
-    files = source.select(
-        "file_name", "producer_host", "exported_at", recs.alias("_recs"),
-        F.nullif(first, F.lit("")).alias("_header"),
-    )
+    # Every column position and the status need the header and its names, so each is read once per file.
+    files = compute_once(source, {"_header": F.nullif(first, F.lit(""))},
+                         keep=["file_name", "producer_host", "exported_at", "body"])
     names = F.transform(split_fields(F.col("_header")), lambda n: trim_ws(n))
-    files = files.withColumn(
-        "_names",
-        F.when(F.col("_header").rlike(GOOD_RECORD_PATTERN), names).otherwise(F.array().cast("array<string>")),
-    )
+    files = compute_once(files, {
+        "_names": F.when(F.col("_header").rlike(GOOD_RECORD_PATTERN), names).otherwise(F.array().cast("array<string>")),
+    }).withColumn("_recs", _split_records(F.col("body")))
     n = F.size("_names")
     idx_cols = []
     for name in CSV_REQUIRED:

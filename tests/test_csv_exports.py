@@ -217,3 +217,15 @@ def test_scan_columns(spark):
     cols = C.csv_scan(exports_df(spark, [EDGE_BODY])).columns
     assert cols == ["file_name", "record_no", *HEADER.split(",")]
     assert C.csv_scan(exports_df(spark, [EDGE_BODY])).filter(F.col("uuid").isNull()).count() == 0
+
+
+def test_files_are_spread_before_their_headers_are_checked(spark):
+    """Each header is read in one place of the plan, after the files are dealt to all tasks."""
+    body = f"{HEADER}\n2026-05-04T00:00:00Z,m,0,d,GPU-1,model,host,1,\n"
+    exports = spark.createDataFrame([("f.csv", "p", T0, body), ("empty.csv", "p", T0, "")],
+                                    "file_name string, producer_host string, exported_at timestamp, body string").coalesce(1)
+    records = C.export_records(exports)
+    assert [(r.file_name, r.record_no) for r in records.collect()] == [("f.csv", 1)]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(body") == 1
+    assert plan.index("regexp_extract(body") < plan.rindex("RepartitionByExpression")
