@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.operators.dedup import first_wins
+from fleetscope.operators.dedup import first_of_table, possible_matches
 from fleetscope.operators.store import within_time_of
 from fleetscope.schema import KEY, STORED_COLUMNS, STORED_SCHEMA
 from fleetscope.session import configure, materialize
 
-#: Rows of a file after compaction, about 250 MB.
-FILE_ROWS = 5_000_000
+#: Rows of a file after compaction, about 100 MB; one task sorts them, and should do so in memory.
+FILE_ROWS = 2_000_000
 #: Writers of one process take turns; those of other processes meet at the commit.
 _TURNS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
@@ -111,18 +111,22 @@ class SnapshotStore:
 
         With ``earliest_wins``, a candidate that comes before the stored row in ``arrival_order``
         takes its place, so the result doesn't depend on the order of calls. Rows of the base tables always stay.
-        A call that is repeated stores nothing more.
+        A call that is repeated stores nothing more. The candidates are read several times, so
+        they should be a table or a written copy.
         """
-        firsts = materialize(first_wins(candidates.select(*STORED_COLUMNS, *dict.fromkeys([*order, *self.extra])), order), "candidates")
+        firsts = first_of_table(candidates.select(*STORED_COLUMNS, *dict.fromkeys([*order, *self.extra])), order)
         for path in self.base_paths:
-            firsts = firsts.join(within_time_of(self.spark.read.parquet(path), firsts).select(*KEY), KEY, "left_anti")
+            stored = within_time_of(self.spark.read.parquet(path), candidates).select(*KEY)
+            firsts = firsts.join(possible_matches(stored, candidates), KEY, "left_anti")
+        if self.base_paths:
+            firsts = materialize(firsts, "candidates")
         with _TURNS[self.root]:
             while True:
                 version = self.version()
                 listed = self.folders(version)
                 days = {str(row.day) for row in firsts.select(F.to_date("ts").alias("day")).distinct().collect()}
                 touched = [f for f in listed if f["day"] in days]
-                stored = self._read(touched)
+                stored = possible_matches(self._read(touched), candidates) if touched else self._read([])
                 if earliest_wins:
                     held = stored.select(*KEY, F.col("arrival_order").alias("held"))
                     new = firsts.join(held, KEY, "left").filter("held is null or arrival_order < held")
@@ -130,13 +134,14 @@ class SnapshotStore:
                     changed = {str(row.day) for row in new.filter("held is not null").select(F.to_date("ts").alias("day")).distinct().collect()}
                     new = new.drop("held")
                 else:
-                    new, changed = materialize(firsts.join(stored.select(*KEY), KEY, "left_anti"), "new-rows"), set()
+                    new, changed = firsts.join(stored.select(*KEY), KEY, "left_anti") if touched else firsts, set()
                 # Days in which a stored row loses its place are written anew, the others only gain a folder.
                 replaced = [f for f in touched if f["day"] in changed]
                 kept = self._read(replaced).join(new.select(*KEY), KEY, "left_anti")
                 written = self._write(new.select(*self.schema.names).unionByName(kept) if replaced else new)
                 if not written or self.commit(version, [f for f in listed if f not in replaced] + written):
-                    return new.select(*STORED_COLUMNS)
+                    # Without earliest_wins, the folders just written hold the new rows and no others.
+                    return (new if earliest_wins else self._read(written)).select(*STORED_COLUMNS)
 
     def compact(self, file_rows: int = FILE_ROWS) -> dict[str, int]:
         """Write every day that lies in several folders into one, in files of about ``file_rows`` rows.
