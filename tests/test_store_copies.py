@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators.dedup import first_of_table, first_wins
 from fleetscope.operators.snapshots import SnapshotStore
+from fleetscope.operators.store import ReadingStore
 from fleetscope.session import work_root
 from tests.helpers import norm_rows, spark_rows
 from tests.test_snapshots_and_recovery import readings
@@ -33,6 +34,14 @@ def test_a_versioned_store_takes_a_table_without_copies(spark, workdir):
     assert copied_rows(spark, before) == 0 and store.read().count() == 400
 
 
+def test_a_day_partitioned_store_loads_a_table_without_copies(spark, workdir):
+    store, before = ReadingStore(spark, workdir), folders(spark)
+    for _ in range(2):
+        store.load(readings(spark, range(300)).unionByName(readings(spark, range(50), 1)), ["place"], "load")
+    assert copied_rows(spark, before) == 0
+    assert sorted(r.value for r in store.read().collect()) == [0.0] * 300
+
+
 def test_first_rows_of_a_table_with_repeated_and_null_keys(spark):
     rows = readings(spark, range(60)).unionByName(readings(spark, range(40, 80), 1))
     rows = rows.withColumn("hostname", F.when(F.col("gpu_id") != "3", F.col("hostname")))
