@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from fleetscope.operators.dedup import first_of_table, first_wins
 from fleetscope.operators.snapshots import SnapshotStore
 from fleetscope.operators.store import ReadingStore
 from fleetscope.session import work_root
+from fleetscope.streaming.jobs import UnifiedStream
 from tests.helpers import norm_rows, spark_rows
 from tests.test_snapshots_and_recovery import readings
 
@@ -47,3 +49,14 @@ def test_first_rows_of_a_table_with_repeated_and_null_keys(spark):
     rows = rows.withColumn("hostname", F.when(F.col("gpu_id") != "3", F.col("hostname")))
     found = first_of_table(rows, ["place"])
     assert norm_rows(spark_rows(found)) == norm_rows(spark_rows(first_wins(rows, ["place"]).select(rows.columns))) and found.count() == 80
+
+
+def test_staged_bodies_of_stored_readings_are_not_kept(spark, workdir):
+    """The bodies are made up for this test."""
+    good = '{"timestamp":"2026-05-04T00:00:00Z","metric_name":"m","uuid":"GPU-1","value":"1"}'
+    at = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame([(1, at, "p", good), (2, at, "p", "no JSON")], "arrival_id long, arrived_at timestamp, producer string, body string")
+    job = UnifiedStream(spark, workdir)
+    job.handle("queue", batch, 0)
+    assert {r.arrival_id: r.body for r in spark.read.parquet(f"{workdir}/_staging/queue/0").collect()} == {1: None, 2: "no JSON"}
+    assert job.store.read().count() == 1 and job.rejects().count() == 1
