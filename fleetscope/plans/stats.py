@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.text import compute_once
 from fleetscope.plans import arrivals as A
 from fleetscope.schema import BREAKER_LIMIT, MAX_DELIVERIES
 from fleetscope.session import materialize
@@ -156,9 +157,10 @@ def redelivery_gaps(responses: DataFrame) -> DataFrame:
 
 
 def _admitted_flag(arrivals: DataFrame) -> DataFrame:
-    from fleetscope.sources.messages import decode_fields
-    return arrivals.select("arrival_id", "arrived_at", "producer",
-                           decode_fields(F.col("body"))["reason"].isNull().alias("sent"))
+    from fleetscope.sources.messages import decode_fields, parse_body
+    parsed = compute_once(arrivals, parse_body(F.col("body")), keep=["arrival_id", "arrived_at", "producer", "body"])
+    return parsed.select("arrival_id", "arrived_at", "producer",
+                         decode_fields(F.col("body"))["reason"].isNull().alias("sent"))
 
 
 def stall_alerts(arrivals: DataFrame, now) -> DataFrame:

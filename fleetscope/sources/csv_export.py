@@ -129,15 +129,10 @@ def export_records(exports: DataFrame) -> DataFrame:
     ('quote', 'field_count' or null), and the nine required columns as they
     stand in the file (null for malformed records).
     """
-    files = export_files(exports).filter(F.col("status") == FILE_OK)
-    exploded = files.select(
-        "file_name",
-        "producer_host",
-        "exported_at",
-        "header_fields",
-        *[_index_column(nm) for nm in CSV_REQUIRED],
-        F.posexplode("records").alias("_pos", "raw"),
-    ).repartition("file_name", "_pos")
+    kept = ["file_name", "producer_host", "exported_at", "header_fields", *[_index_column(nm) for nm in CSV_REQUIRED]]
+    # Exploding a list makes Spark ask first whether it is empty. Computed before, the list isn't split anew for that.
+    files = compute_once(export_files(exports).filter(F.col("status") == FILE_OK), {"_list": F.col("records")}, keep=kept)
+    exploded = files.select(*kept, F.posexplode("_list").alias("_pos", "raw")).repartition("file_name", "_pos")
     # A file's records leave the task that split it: field parsing, trimming and
     # checks then run over all tasks, however large one file is.
     good = F.col("raw").rlike(GOOD_RECORD_PATTERN)
