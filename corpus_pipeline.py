@@ -29,7 +29,8 @@ ROW = "_row_number"
 
 def _keep(spark: SparkSession, docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``choose`` returns the doc_id of, when it gets them with row numbers as doc_id."""
-    rows = WorkTables(spark, "numbered").save(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    # This copy of all texts stays on disk as long as the returned rows are read, so it is packed tightly.
+    rows = WorkTables(spark, "numbered").save(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows", compression="zstd")
     chosen = choose(rows.withColumn("doc_id", F.col(ROW)).drop(ROW)).select(F.col("doc_id").alias(ROW))
     return rows.join(chosen, ROW, "left_semi").select(*docs.columns)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
+from fleetscope.session import work_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -43,3 +45,18 @@ def test_odd_rows_go_through_all_stages(spark, workdir):
 def test_an_empty_table_stays_empty(spark, workdir):
     spark.createDataFrame([], DOCS).write.parquet(f"{workdir}/documents.parquet")
     assert corpus_pipeline.run(spark, workdir).count() == 0
+
+
+def test_the_numbered_copy_of_all_texts_is_packed_tightly(spark, workdir):
+    draw = random.Random(2)
+    rows = [(k, sentence(draw, 2000), "en", "s0", 0) for k in range(100)]
+    docs, folder = spark.createDataFrame(rows, DOCS).coalesce(1), Path(work_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    corpus_pipeline.keep_known_languages(spark, docs, workdir).write.parquet(f"{workdir}/kept")
+    docs.write.option("compression", "snappy").parquet(f"{workdir}/plain")
+    assert spark.read.parquet(f"{workdir}/kept").count() == len(rows)
+
+    def size(files):
+        return sum(p.stat().st_size for p in files if p.is_file())
+
+    assert size(set(folder.rglob("*.parquet")) - before) < 0.8 * size(Path(workdir, "plain").glob("*.parquet"))
